@@ -2,7 +2,7 @@
 
 from haulkpi.operators.stack import stack_aggregate, blank_measures_on_null_keys
 from haulkpi.operators.ordering import ordered_rank, top_k
-from haulkpi.operators.storage import ensure_checkpoint_dir, fresh_path
+from haulkpi.operators.storage import ensure_checkpoint_dir, fresh_path, output_root
 
 __all__ = ["stack_aggregate", "blank_measures_on_null_keys", "ordered_rank", "top_k",
-           "ensure_checkpoint_dir", "fresh_path"]
+           "ensure_checkpoint_dir", "fresh_path", "output_root"]

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def _local_master(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a shared folder and return it.
 
     The folder comes from the session: either the SparkContext already has one
     or ``spark.checkpoint.dir`` names it. On a cluster it must be shared
-    storage every executor can reach, so no local default is invented here.
+    storage every executor can reach, so only a local-mode session gets a
+    folder of its own when none is configured.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,7 +27,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not _local_master(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session may keep its checkpoints in a folder of its own.
+        configured = tempfile.mkdtemp(prefix="haulkpi-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -29,3 +38,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_path(root: str, name: str) -> str:
     """A new, unique folder name under ``root`` for one run's output."""
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Root folder for tables the jobs write: ``spark.haulkpi.output.dir`` if the session sets
+    it, else the session's warehouse folder (``spark.sql.warehouse.dir``); a local-mode
+    session with neither configured writes to a new folder of its own."""
+    root = spark.conf.get("spark.haulkpi.output.dir", None)
+    if not root:
+        if _local_master(spark) and not spark.conf.get("spark.sql.warehouse.dir", "").startswith(
+                ("hdfs:", "s3", "gs:", "abfs")):
+            # A single-machine session without a configured root writes to a folder of its own.
+            root = tempfile.mkdtemp(prefix="haulkpi-output-")
+            spark.conf.set("spark.haulkpi.output.dir", root)
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")

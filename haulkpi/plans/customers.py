@@ -262,3 +262,6 @@ def revenue_percentiles_by_booking_type(t: Tables, accuracy: int = 10000) -> Dat
         F.percentile_approx("revenue", [0.5, 0.9], int(accuracy)).alias("_p"))
     return agg.select("booking_type", "loads", F.col("_p")[0].alias("p50_revenue"),
                       F.col("_p")[1].alias("p90_revenue"))
+
+
+TOP_CUSTOMERS_SQL = top_customers_sql(10)

@@ -36,3 +36,13 @@ def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str,
             F.lit(len(TABLE_SCHEMAS[name].fields)).cast("int").alias("columns_read"))
         report = row if report is None else report.unionByName(row)
     return report
+
+
+def _load_sql() -> str:
+    parts = [f"SELECT '{name}' AS table_name, count(*) AS rows_read, "
+             f"CAST({len(TABLE_SCHEMAS[name].fields)} AS INT) AS columns_read FROM {name}" for name in TABLE_NAMES]
+    return "\nUNION ALL ".join(parts)
+
+
+# Every row of every table is read and stored.
+LOAD_RAW_TABLES_SQL = _load_sql()
