@@ -104,18 +104,28 @@ def affected_months(t: Tables, changed: Mapping[str, DataFrame]) -> tuple[list[t
     return [tuple(r) for r in months.distinct().collect()], False
 
 
+def _month_ranges(months: list[tuple]) -> tuple[list[tuple[int, int]], bool]:
+    """Consecutive calendar months merged into half-open month-index ranges, and
+    whether the null month is among them."""
+    idx = sorted({y * 12 + m - 1 for y, m in months if y is not None and m is not None})
+    ranges, has_null = [], any(y is None or m is None for y, m in months)
+    for i in idx:
+        if ranges and ranges[-1][1] == i:
+            ranges[-1] = (ranges[-1][0], i + 1)
+        else:
+            ranges.append((i, i + 1))
+    return ranges, has_null
+
+
 def _month_filter(col: str, months: list[tuple]):
-    """Rows whose date falls in one of ``months``, as timestamp ranges the scan can use."""
-    cond = F.lit(False)
-    for y, m in months:
-        if y is None or m is None:
-            cond = cond | F.col(col).isNull()
-            continue
-        start = f"{y:04d}-{m:02d}-01 00:00:00"
-        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
-        end = f"{ny:04d}-{nm:02d}-01 00:00:00"
-        cond = cond | ((F.col(col) >= F.lit(start).cast("timestamp_ntz"))
-                       & (F.col(col) < F.lit(end).cast("timestamp_ntz")))
+    """Rows whose date falls in one of ``months``, as timestamp ranges the scan can use
+    (row groups outside every range are skipped by their min/max statistics)."""
+    def ts(i: int):
+        return F.lit(f"{i // 12:04d}-{i % 12 + 1:02d}-01 00:00:00").cast("timestamp_ntz")
+    ranges, has_null = _month_ranges(months)
+    cond = F.col(col).isNull() if has_null else F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | ((F.col(col) >= ts(lo)) & (F.col(col) < ts(hi)))
     return cond
 
 

@@ -23,13 +23,17 @@ NO_ID_TABLES = ("delivery_events",)
 _REPORT_COLS = ["table_name", "check_name", "column_name", "violations"]
 
 
-def _null_checks(name: str, df: DataFrame) -> DataFrame:
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+def _null_checks(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(null_value rows, table size) from one aggregate pass over the table."""
+    counts = df.agg(count_rows().alias("_rows"),
+                    *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("violations"))
                       for c in df.columns])
-    return counts.select(F.explode(pairs).alias("p")).select(
+    nulls = counts.select(F.explode(pairs).alias("p")).select(
         F.lit(name).alias("table_name"), F.lit("null_value").alias("check_name"),
         "p.column_name", "p.violations")
+    size = counts.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows_checked"))
+    return nulls, size
 
 
 def _repeat_checks(name: str, df: DataFrame) -> list[DataFrame]:
@@ -63,10 +67,10 @@ def data_quality_report(t: Tables) -> DataFrame:
     sizes = []
     for name in TABLE_NAMES:
         df = t[name]
-        pieces.append(_null_checks(name, df))
+        nulls, size = _null_checks(name, df)
+        pieces.append(nulls)
         pieces.extend(_repeat_checks(name, df))
-        sizes.append(df.agg(count_rows().alias("rows_checked")).select(
-            F.lit(name).alias("table_name"), "rows_checked"))
+        sizes.append(size)
     for table, column, dim, key in FOREIGN_KEYS:
         pieces.append(_orphan_check(t, table, column, dim, key))
     report = pieces[0]

@@ -6,7 +6,7 @@ so month-sliced reports prune to the partitions they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulkpi.sources import Tables
@@ -88,26 +88,27 @@ def star_dimension(t: Tables, source: str) -> DataFrame:
 def star_schema_build(t: Tables, out_dir: str) -> DataFrame:
     """Write the star schema under ``out_dir`` and return a manifest of tables written.
 
-    Manifest columns: table_name, kind ('dimension' or 'fact'), rows (counted
-    from the written files) and path.
+    Manifest columns: table_name, kind ('dimension' or 'fact'), rows and path.
+    Row counts are observed while each table is written (no second read).
     """
     spark = t.spark
     root = out_dir.rstrip("/")
     written = []
+
+    def write(name: str, kind: str, df: DataFrame, partitioned: bool) -> None:
+        seen = Observation(name)
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if partitioned:
+            (observed.repartition("year", "month").write.mode("errorifexists")
+             .partitionBy("year", "month").parquet(f"{root}/{name}"))
+        else:
+            observed.write.mode("errorifexists").parquet(f"{root}/{name}")
+        written.append((name, kind, int(seen.get["rows"]), f"{root}/{name}"))
+
     for name, source in STAR_DIMENSIONS:
-        star_dimension(t, source).write.mode("errorifexists").parquet(f"{root}/{name}")
-        written.append((name, "dimension"))
-    date_dimension(t).write.mode("errorifexists").parquet(f"{root}/dim_date")
-    written.append(("dim_date", "dimension"))
+        write(name, "dimension", star_dimension(t, source), False)
+    write("dim_date", "dimension", date_dimension(t), False)
     for name, source, date_col, others in STAR_FACTS:
-        fact = star_fact(t, source, date_col, others)
-        (fact.repartition("year", "month").write.mode("errorifexists")
-         .partitionBy("year", "month").parquet(f"{root}/{name}"))
-        written.append((name, "fact"))
-    manifest = None
-    for name, kind in written:
-        counted = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "rows",
-            F.lit(f"{root}/{name}").alias("path"))
-        manifest = counted if manifest is None else manifest.unionByName(counted)
-    return manifest
+        write(name, "fact", star_fact(t, source, date_col, others), True)
+    # The manifest is one row per written table (11 rows), not data.
+    return spark.createDataFrame(written, "table_name string, kind string, rows bigint, path string")
