@@ -74,7 +74,6 @@ class Tables:
                     .option("header", "true")
                     .option("enforceSchema", "false")
                     .option("mode", "FAILFAST")
-                    .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
                     .csv(path))
         return cls(spark, loader=load)
 
