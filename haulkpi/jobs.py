@@ -105,6 +105,7 @@ def revenue_growth(spark, data_dir): return executive.revenue_growth(_t(spark, d
 def cost_revenue_ratio_trend(spark, data_dir): return executive.cost_revenue_ratio_trend(_t(spark, data_dir))
 def claims_by_severity(spark, data_dir): return executive.claims_by_severity(_t(spark, data_dir))
 def kpi_alerts(spark, data_dir): return executive.kpi_alerts(_t(spark, data_dir))
+def trend_quality_check(spark, data_dir): return executive.trend_quality_check(_t(spark, data_dir))
 def monthly_kpi_anomalies(spark, data_dir): return executive.monthly_kpi_anomalies(_t(spark, data_dir))
 def revenue_forecast(spark, data_dir): return executive.revenue_forecast(_t(spark, data_dir), horizon=6)
 

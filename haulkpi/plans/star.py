@@ -1,7 +1,9 @@
 """Star schema for the reporting layer: conformed dimensions, a date dimension and facts.
 
 Facts are written partitioned by the year and month of their business date,
-so month-sliced reports prune to the partitions they need.
+so month-sliced reports prune to the partitions they need. Fact rows are not
+shuffled for the write: a month of a large fact table is written by every task
+that read some of it.
 """
 
 from __future__ import annotations
@@ -85,7 +87,7 @@ def star_dimension(t: Tables, source: str) -> DataFrame:
     return df.dropDuplicates([df.columns[0]])
 
 
-def star_schema_build(t: Tables, out_dir: str) -> DataFrame:
+def star_schema_build(t: Tables, out_dir: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write the star schema under ``out_dir`` and return a manifest of tables written.
 
     Manifest columns: table_name, kind ('dimension' or 'fact'), rows and path.
@@ -99,7 +101,10 @@ def star_schema_build(t: Tables, out_dir: str) -> DataFrame:
         seen = Observation(name)
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if partitioned:
-            (observed.repartition("year", "month").write.mode("errorifexists")
+            # Raw facts keep their scan parallelism: each task sorts its rows by month and
+            # writes one file per month it holds, capped in rows; no shuffle, no month-sized task.
+            (observed.sortWithinPartitions("year", "month").write.mode("errorifexists")
+             .option("maxRecordsPerFile", max_records_per_file)
              .partitionBy("year", "month").parquet(f"{root}/{name}"))
         else:
             observed.write.mode("errorifexists").parquet(f"{root}/{name}")
