@@ -1,8 +1,8 @@
 """Reusable plan shapes: stack-and-aggregate and ordered ranks at scale."""
 
-from haulkpi.operators.stack import stack_aggregate, blank_measures_on_null_keys
+from haulkpi.operators.stack import stack_aggregate, blank_measures_on_null_keys, union_all
 from haulkpi.operators.ordering import ordered_rank, top_k
 from haulkpi.operators.storage import ensure_checkpoint_dir, fresh_path, output_root
 
-__all__ = ["stack_aggregate", "blank_measures_on_null_keys", "ordered_rank", "top_k",
+__all__ = ["union_all", "stack_aggregate", "blank_measures_on_null_keys", "ordered_rank", "top_k",
            "ensure_checkpoint_dir", "fresh_path", "output_root"]

@@ -18,15 +18,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Union many frames by column name as a balanced tree.
+
+    Each ``unionByName`` re-analyses the plan built so far, so folding n frames
+    left to right costs O(n^2) analysis; pairing them costs O(n log n).
+    """
+    level = list(frames)
+    if not level:
+        raise ValueError("union_all needs at least one frame")
+    while len(level) > 1:
+        nxt = [level[i].unionByName(level[i + 1], allowMissingColumns=allow_missing)
+               for i in range(0, len(level) - 1, 2)]
+        if len(level) % 2:
+            nxt.append(level[-1])
+        level = nxt
+    return level[0]
+
+
 def stack_aggregate(parts: Sequence[DataFrame], keys: Sequence[str],
                     measures: Sequence[Column]) -> DataFrame:
     """Union ``parts`` by column name (missing columns null) and aggregate once by ``keys``."""
     if not parts:
         raise ValueError("stack_aggregate needs at least one part")
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return stacked.groupBy(*keys).agg(*measures)
+    return union_all(parts, allow_missing=True).groupBy(*keys).agg(*measures)
 
 
 def blank_measures_on_null_keys(df: DataFrame, keys: Sequence[str],

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.functions import count_rows
+from haulkpi.operators import union_all
 from haulkpi.sources import TABLE_NAMES, Tables
 from haulkpi.sources.schemas import FOREIGN_KEYS
 
@@ -73,12 +74,8 @@ def data_quality_report(t: Tables) -> DataFrame:
         sizes.append(size)
     for table, column, dim, key in FOREIGN_KEYS:
         pieces.append(_orphan_check(t, table, column, dim, key))
-    report = pieces[0]
-    for p in pieces[1:]:
-        report = report.unionByName(p)
-    size = sizes[0]
-    for s in sizes[1:]:
-        size = size.unionByName(s)
+    report = union_all(pieces)
+    size = union_all(sizes)
     return report.join(F.broadcast(size), "table_name", "inner").select(
         *_REPORT_COLS, "rows_checked")
 

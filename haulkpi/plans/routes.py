@@ -28,7 +28,7 @@ def _load_delivery_counts(t: Tables) -> DataFrame:
 
 def route_summary(t: Tables) -> DataFrame:
     """Per route (routes without loads kept): loads, revenue and delivery service, counted
-    over load x delivery-event rows as the executive route view defines it.
+    over load x delivery-event rows (the dashboard convention).
 
     A load repeats once per delivery row (at least once), so its revenue counts
     that many times and on-time % divides by those rows.

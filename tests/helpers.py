@@ -1,4 +1,7 @@
-"""Small tables built by the tests themselves, with the declared schemas."""
+"""Small tables built by the tests themselves, with the declared schemas.
+
+Every row the tests build this way is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,6 @@
-"""Literal edge rows: each case is a handful of rows built here with a known answer."""
+"""Literal edge rows: each case is a handful of rows built here with a known answer.
+
+All ids, names and amounts are made up for the tests."""
 
 import pytest
 
@@ -37,13 +39,13 @@ def test_multi_trip_load_counts_revenue_per_trip_and_splits_in_dedup(spark):
     t = make_tables(spark, loads=[{"load_id": 1, "load_date": ts("2024-05-02 00:00"), "revenue": 100.0}],
                     trips=[{"trip_id": 11, "load_id": 1, "driver_id": 1, "dispatch_date": ts("2024-05-02 00:00")},
                            {"trip_id": 12, "load_id": 1, "driver_id": 2, "dispatch_date": ts("2024-05-03 00:00")}])
-    as_written = {r.driver_id: r.total_revenue for r in drivers.driver_revenue_monthly(t).collect()}
-    assert as_written == {1: 100.0, 2: 100.0}
+    per_trip = {r.driver_id: r.total_revenue for r in drivers.driver_revenue_monthly(t).collect()}
+    assert per_trip == {1: 100.0, 2: 100.0}
     split = {r.driver_id: r.allocated_revenue for r in drivers.driver_revenue_monthly_dedup(t).collect()}
     assert split == {1: 50.0, 2: 50.0}
 
 
-def test_two_deliveries_repeat_route_revenue_only_as_written(spark):
+def test_two_deliveries_repeat_route_revenue_only_per_event(spark):
     t = make_tables(
         spark, routes=[{"route_id": 9, "origin_city": "a", "origin_state": "b", "destination_city": "c",
                         "destination_state": "d"}],
