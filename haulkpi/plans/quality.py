@@ -1,9 +1,10 @@
 """Data quality: rule violation counts per table, and removal of re-sent rows.
 
-Every check is an aggregate: null counts are one pass per table; repeated ids
-and repeated rows come from one grouping by all columns; orphan ids are
-counted after the facts are reduced to distinct key values, so the anti join
-with the dimension handles keys, not raw rows.
+Every check of a table is derived from one grouping of the table by all its
+columns (distinct rows with their multiplicity): null counts, repeated rows,
+repeated ids and orphan foreign keys are aggregates over those groups, so each
+table is read and shuffled once. Orphans are counted on distinct key values
+against the dimension's distinct keys, never on raw fact rows.
 """
 
 from __future__ import annotations
@@ -24,59 +25,59 @@ NO_ID_TABLES = ("delivery_events",)
 _REPORT_COLS = ["table_name", "check_name", "column_name", "violations"]
 
 
-def _null_checks(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(null_value rows, table size) from one aggregate pass over the table."""
-    counts = df.agg(count_rows().alias("_rows"),
-                    *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+def _groups(df: DataFrame) -> DataFrame:
+    """Distinct rows of ``df`` with their number of occurrences ``_c``."""
+    return df.groupBy(*df.columns).agg(count_rows().alias("_c"))
+
+
+def _row(name: str, check: str, column: str, violations) -> list:
+    return [F.lit(name).alias("table_name"), F.lit(check).alias("check_name"),
+            F.lit(column).alias("column_name"), violations.cast("long").alias("violations")]
+
+
+def _table_checks(name: str, columns: list[str], groups: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """(null_value, repeated_row and repeated_id rows; table size) from the row groups."""
+    totals = groups.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_rows"), count_rows().alias("_distinct"),
+                        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_c"))), F.lit(0)).alias(c)
+                          for c in columns])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("violations"))
-                      for c in df.columns])
-    nulls = counts.select(F.explode(pairs).alias("p")).select(
+                      for c in columns])
+    nulls = totals.select(F.explode(pairs).alias("p")).select(
         F.lit(name).alias("table_name"), F.lit("null_value").alias("check_name"),
         "p.column_name", "p.violations")
-    size = counts.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows_checked"))
-    return nulls, size
-
-
-def _repeat_checks(name: str, df: DataFrame) -> list[DataFrame]:
-    groups = df.groupBy(*df.columns).agg(count_rows().alias("_c"))
-    out = [groups.agg((F.coalesce(F.sum("_c"), F.lit(0)) - count_rows()).cast("long").alias("violations"))
-           .select(F.lit(name).alias("table_name"), F.lit("repeated_row").alias("check_name"),
-                   F.lit("").alias("column_name"), "violations")]
+    repeated = totals.select(*_row(name, "repeated_row", "", F.col("_rows") - F.col("_distinct")))
+    out = [nulls, repeated]
     if name not in NO_ID_TABLES:
-        key = df.columns[0]
+        key = columns[0]
         per_id = (groups.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_c").alias("_n"))
                   .filter(F.col("_n") > 1))
-        out.append(per_id.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
-                   .select(F.lit(name).alias("table_name"), F.lit("repeated_id").alias("check_name"),
-                           F.lit(key).alias("column_name"), "violations"))
-    return out
+        out.append(per_id.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_v"))
+                   .select(*_row(name, "repeated_id", key, F.col("_v"))))
+    size = totals.select(F.lit(name).alias("table_name"), F.col("_rows").cast("long").alias("rows_checked"))
+    return out, size
 
 
-def _orphan_check(t: Tables, table: str, column: str, dim: str, key: str) -> DataFrame:
-    ids = t[table].filter(F.col(column).isNotNull()).groupBy(column).agg(count_rows().alias("_c"))
-    known = t[dim].select(F.col(key).alias(column)).filter(F.col(column).isNotNull()).distinct()
+def _orphan_check(groups: DataFrame, dim: DataFrame, table: str, column: str, key: str) -> DataFrame:
+    ids = groups.filter(F.col(column).isNotNull()).groupBy(column).agg(F.sum("_c").alias("_n"))
+    known = dim.select(F.col(key).alias(column)).filter(F.col(column).isNotNull()).distinct()
     missing = ids.join(known, column, "left_anti")
-    return missing.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("orphan_id").alias("check_name"),
-        F.lit(column).alias("column_name"), "violations")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_v")).select(
+        *_row(table, "orphan_id", column, F.col("_v")))
 
 
 def data_quality_report(t: Tables) -> DataFrame:
     """Violations per (table, check, column): null values, repeated ids, repeated rows and
     orphan foreign keys, each with the table's row count; 0 where a check finds nothing."""
+    groups = {name: _groups(t[name]) for name in TABLE_NAMES}
     pieces: list[DataFrame] = []
     sizes = []
     for name in TABLE_NAMES:
-        df = t[name]
-        nulls, size = _null_checks(name, df)
-        pieces.append(nulls)
-        pieces.extend(_repeat_checks(name, df))
+        checks, size = _table_checks(name, t[name].columns, groups[name])
+        pieces.extend(checks)
         sizes.append(size)
     for table, column, dim, key in FOREIGN_KEYS:
-        pieces.append(_orphan_check(t, table, column, dim, key))
-    report = union_all(pieces)
-    size = union_all(sizes)
-    return report.join(F.broadcast(size), "table_name", "inner").select(
+        pieces.append(_orphan_check(groups[table], t[dim], table, column, key))
+    return union_all(pieces).join(F.broadcast(union_all(sizes)), "table_name", "inner").select(
         *_REPORT_COLS, "rows_checked")
 
 
