@@ -145,8 +145,7 @@ def recompute_months(t: Tables, months: list[tuple]) -> dict[str, DataFrame]:
     by_month = t.replace(trips=trips, loads=loads, delivery_events=events, fuel_purchases=fuel,
                          maintenance_records=maint, safety_incidents=inc)
     driver_parts = [drivers._trip_part(by_month),
-                    drivers._revenue_part(t.replace(loads=loads)),
-                    drivers._delivery_part(t.replace(delivery_events=events)),
+                    drivers._paired_part(t.replace(loads=loads, delivery_events=events)),
                     drivers._incident_part(by_month)]
     return {"fleet_monthly": fleet.fleet_monthly(by_month),
             "driver_monthly": drivers.driver_monthly_from_parts(t, driver_parts),
