@@ -199,3 +199,11 @@ def _refresh_sql() -> str:
 
 # After a refresh the stored fleet fact equals its full recomputation on the current tables.
 REFRESH_MONTHS_SQL = _refresh_sql()
+
+
+def refresh_late_months(t: Tables, out_dir: str, late_rows: DataFrame) -> DataFrame:
+    """Refresh the stored facts for the months of rows that reached the daily buckets
+    after their day had closed (``late_rows`` has year and month columns, e.g. from
+    :func:`haulkpi.streaming.late_months`). The month list is bounded by the calendar."""
+    months = [tuple(r) for r in late_rows.select("year", "month").distinct().collect()]
+    return refresh_months(t, out_dir, {}, extra_months=months)
