@@ -15,6 +15,10 @@ operator here gives the same numbers with the work spread over many tasks:
    summaries into offsets: rows and sums of earlier slices of the group, and
    the rank of a tie run that began in an earlier slice;
 4. broadcast the offsets (size bounded by P + G, not by the data) and add them.
+
+The group key is meant to have few values (none, or a calendar month): a key
+with many values already spreads an ordinary partitioned window over tasks,
+and would make the offsets grow with it.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from haulkpi.functions import (
     count_rows, count_when, is_delivery, late, month_of, percent, ratio, rounded, year_of,
 )
-from haulkpi.operators import ordered_rank, top_k
+from haulkpi.operators import ordered_rank, top_k, with_totals
 from haulkpi.plans.sqltext import r, ym
 from haulkpi.sources import Tables
 
@@ -49,11 +49,11 @@ def customer_revenue_share(t: Tables) -> DataFrame:
     """Per customer_id (null its own row): revenue and percent of company revenue.
 
     The company total is the sum of the per-customer sums, a one-row aggregate
-    over the grouped result that is broadcast back; there is no global window.
+    over the grouped result read back as a constant; there is no global window.
     """
     per = t.loads.groupBy("customer_id").agg(F.sum("revenue").alias("customer_revenue"))
     total = per.agg(F.sum("customer_revenue").alias("_total"))
-    return per.crossJoin(F.broadcast(total)).select(
+    return with_totals(per, total).select(
         "customer_id", "customer_revenue",
         percent("customer_revenue", "_total").alias("revenue_share_pct"))
 
@@ -155,9 +155,10 @@ def high_value_low_service(t: Tables) -> DataFrame:
     late_counts = _customer_deliveries(t).groupBy("customer_id").agg(
         count_rows().alias("total_deliveries"), count_when(late()).alias("_late"))
     company = late_counts.agg(percent(F.sum("_late"), F.sum("total_deliveries"), None).alias("company_late_pct"))
-    cand = (rev.crossJoin(F.broadcast(cut)).filter(F.col("customer_revenue") >= F.col("_cut"))
-            .join(late_counts.filter(F.col("customer_id").isNotNull()), "customer_id", "inner")
-            .crossJoin(F.broadcast(company)))
+    cand = with_totals(
+        with_totals(rev, cut).filter(F.col("customer_revenue") >= F.col("_cut"))
+        .join(late_counts.filter(F.col("customer_id").isNotNull()), "customer_id", "inner"),
+        company)
     cand = cand.withColumn("late_delivery_pct", percent("_late", "total_deliveries", None))
     return cand.filter(F.col("late_delivery_pct") > F.col("company_late_pct")).select(
         "customer_id", "customer_revenue", "total_deliveries", "late_delivery_pct", "company_late_pct")
