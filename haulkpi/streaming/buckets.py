@@ -4,15 +4,18 @@ Each micro-batch is handled in ``foreachBatch``:
 
 * the batch rows are projected to (bucket keys, additive measures) and
   aggregated per day;
-* the bucket table is versioned by batch id: version N = version N-1 plus the
-  batch's partial sums, written with dynamic partition overwrite on
-  ``batch_id=N``. A batch replayed after a stop recomputes the same version
-  from the same inputs, so nothing is counted twice; the streaming checkpoint
-  records which batches are committed;
+* the bucket state is kept in two slots: the version of batch N is the
+  newest version written by an earlier batch plus the batch's partial sums,
+  written with dynamic partition overwrite into the other slot. The input
+  version is never touched, so a batch replayed after a stop recomputes the
+  same version from the same inputs and nothing is counted twice; the
+  streaming checkpoint records which batches are committed. The state stays
+  at two versions however many batches run;
 * rows whose day is older than the watermark (the largest event time of
-  earlier batches minus the allowed lateness) are still added to their bucket
-  and are also recorded, with their (year, month), in a ``late_rows`` table
-  for the month-level refresh of the stored monthly facts.
+  earlier batches, kept with the state, minus the allowed lateness) are still
+  added to their bucket and are also counted per (year, month) in a
+  ``late_rows`` state, kept the same way, for the month-level refresh of the
+  stored monthly facts.
 
 Only counts and sums live in buckets; ratios and means are derived when read.
 """
@@ -22,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,17 +126,79 @@ def _merge(spec: BucketSpec, previous: DataFrame | None, partial: DataFrame) ->
     return joined.select(*cols)
 
 
-def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Bucket rows of the newest version (strictly before ``before`` if given)."""
+SLOTS = ("a", "b")
+
+
+def _newest_slot(spark: SparkSession, path: str, before: int | None = None) -> tuple[str | None, DataFrame | None]:
+    """(slot, rows) of the newest state version, written by a batch before ``before`` if given.
+
+    A state table holds at most two versions, one per slot; each slot holds the
+    whole state as of one batch id. Only the two slot heads reach the driver.
+    """
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        return None, None
+    heads = table if before is None else table.filter(F.col("batch_id") < before)
+    found = heads.groupBy("slot").agg(F.max("batch_id").alias("_v")).collect()
+    if not found:
+        return None, None
+    slot = max(found, key=lambda r: r["_v"])["slot"]
+    return slot, table.filter(F.col("slot") == slot).drop("slot")
+
+
+def _write_slot(state: DataFrame, path: str, previous_slot: str | None, batch_id: int) -> None:
+    """Write ``state`` as the version of ``batch_id`` into the slot not holding the previous one.
+
+    The previous version is never touched, so a batch replayed after a failure
+    reads the same input state and rewrites the same slot.
+    """
+    slot = SLOTS[0] if previous_slot is None else SLOTS[1 - SLOTS.index(previous_slot)]
+    (state.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(slot))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path))
+
+
+_LATE_KEYS = BucketSpec(name="late", project=lambda df: df, keys=("source", "year", "month"),
+                        measures={"late_rows": lambda: F.count(F.lit(1))})
+
+
+def _timestamp(value) -> Column:
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def apply_batch(batch: DataFrame, batch_id: int, spec: BucketSpec, out_dir: str, lateness: str = "3 days") -> None:
+    """Add one batch of raw source rows to the bucket state under ``out_dir``.
+
+    Tables written: ``buckets`` (keys, measures and the largest event time seen
+    so far) and ``late_rows`` (rows that arrived behind the watermark, counted
+    per source, year and month). Each is a two-slot state table, so its size is
+    bounded by the number of buckets, not by the number of batches.
+    """
+    spark = batch.sparkSession
+    root = out_dir.rstrip("/")
+    buckets_path, late_path = f"{root}/buckets", f"{root}/late_rows"
+    rows = spec.project(batch).persist()
     try:
-        versions = spark.read.parquet(path)
-    except Exception:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("batch_id") < before)
-    newest = versions.agg(F.max("batch_id").alias("_v"))
-    picked = versions.join(F.broadcast(newest), versions["batch_id"] == newest["_v"], "inner")
-    return picked.drop("batch_id", "_v")
+        previous_slot, previous = _newest_slot(spark, buckets_path, before=batch_id)
+        seen = previous.agg(F.max("max_event_ts")).first()[0] if previous is not None else None
+        if seen is not None:
+            watermark = _timestamp(seen) - F.expr(f"INTERVAL {lateness}")
+            late_partial = (rows.filter(F.col("_event_ts") < watermark)
+                            .select(F.lit(spec.name).alias("source"), F.year("_event_ts").alias("year"),
+                                    F.month("_event_ts").alias("month")))
+            late_slot, late_previous = _newest_slot(spark, late_path, before=batch_id)
+            late_state = _merge(_LATE_KEYS, None if late_previous is None else late_previous.select(
+                *_LATE_KEYS.keys, *_LATE_KEYS.measures), _LATE_KEYS.partial(late_partial))
+            _write_slot(late_state, late_path, late_slot, batch_id)
+        batch_max = rows.agg(F.max("_event_ts")).first()[0]
+        newest = max((t for t in (seen, batch_max) if t is not None), default=None)
+        state = _merge(spec, None if previous is None else previous.select(*spec.keys, *spec.measures),
+                       spec.partial(rows))
+        _write_slot(state.withColumn("max_event_ts", _timestamp(newest)), buckets_path, previous_slot, batch_id)
+    finally:
+        rows.unpersist()
 
 
 def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpoint_dir: str,
@@ -141,42 +207,12 @@ def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpo
     """Start the bucket query over ``stream`` (raw rows of the source) and, with
     ``available_now``, run it until the source is drained.
 
-    Tables under ``out_dir``: ``buckets`` (versioned by batch_id), ``progress``
-    (largest event time per batch) and ``late_rows`` (rows behind the watermark
-    with their year and month).
+    Each micro-batch goes through :func:`apply_batch`; the streaming checkpoint
+    at ``checkpoint_dir`` records which batches are committed.
     """
-    root = out_dir.rstrip("/")
-    buckets_path, progress_path, late_path = f"{root}/buckets", f"{root}/progress", f"{root}/late_rows"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = spec.project(batch).persist()
-        try:
-            watermark = None
-            try:
-                prior = spark.read.parquet(progress_path).filter(F.col("batch_id") < batch_id)
-                watermark = prior.agg((F.max("max_event_ts") - F.expr(f"INTERVAL {lateness}"))
-                                      .alias("_wm")).first()["_wm"]
-            except Exception:
-                watermark = None
-            if watermark is not None:
-                late_rows = rows.filter(F.col("_event_ts") < F.lit(watermark).cast("timestamp_ntz"))
-                (late_rows.groupBy(F.year("_event_ts").alias("year"), F.month("_event_ts").alias("month"))
-                 .agg(F.count(F.lit(1)).alias("late_rows"))
-                 .withColumn("source", F.lit(spec.name)).withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(late_path))
-            partial = spec.partial(rows)
-            merged = _merge(spec, _latest_version(spark, buckets_path, before=batch_id), partial)
-            (merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(buckets_path))
-            (rows.agg(F.max("_event_ts").alias("max_event_ts")).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(progress_path))
-        finally:
-            rows.unpersist()
-
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = (stream.writeStream
+              .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, spec, out_dir, lateness))
+              .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -188,8 +224,8 @@ def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpo
 
 
 def read_buckets(spark: SparkSession, out_dir: str, spec: BucketSpec) -> DataFrame:
-    """The current buckets (newest committed version)."""
-    latest = _latest_version(spark, f"{out_dir.rstrip('/')}/buckets")
+    """The current buckets (newest written version)."""
+    _, latest = _newest_slot(spark, f"{out_dir.rstrip('/')}/buckets")
     if latest is None:
         raise FileNotFoundError(f"no buckets under {out_dir}")
     return latest.select(*spec.keys, *spec.measures)
@@ -197,12 +233,11 @@ def read_buckets(spark: SparkSession, out_dir: str, spec: BucketSpec) -> DataFra
 
 def late_months(spark: SparkSession, out_dir: str) -> DataFrame:
     """(source, year, month, late_rows) of rows that arrived behind the watermark."""
-    try:
-        late_rows = spark.read.parquet(f"{out_dir.rstrip('/')}/late_rows")
-    except Exception:
+    _, latest = _newest_slot(spark, f"{out_dir.rstrip('/')}/late_rows")
+    if latest is None:
         schema = "source string, year int, month int, late_rows bigint"
         return spark.createDataFrame([], schema)
-    return late_rows.groupBy("source", "year", "month").agg(F.sum("late_rows").alias("late_rows"))
+    return latest.select("source", "year", "month", F.col("late_rows").cast("long"))
 
 
 def monthly_kpis_from_buckets(buckets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from haulkpi.sources import Tables
 from haulkpi.streaming import buckets
 from haulkpi.streaming.sources import stream_table
 from tests.compare import assert_same_rows
-from tests.helpers import make_tables, ts
+from tests.helpers import d, make_tables, ts
 
 
 def test_delivery_buckets_equal_batch_rollup_and_survive_restart(spark, sf_tiny):
@@ -63,3 +63,27 @@ def test_rows_behind_the_watermark_are_counted_and_routed(spark):
     assert sum(got.values()) == 6 and got[None] == 1
     late = [(r.year, r.month, r.late_rows) for r in buckets.late_months(spark, f"{root}/out").collect()]
     assert late == [(2024, 2, 1)]
+
+
+def test_replayed_and_skipped_batches_count_once_and_state_stays_two_versions(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = f"{root}/out"
+    batches = {
+        0: [_delivery(1, "2024-03-01 08:00"), _delivery(2, None)],
+        3: [_delivery(3, "2024-03-20 08:00"), _delivery(4, "2024-03-01 09:00")],
+        4: [_delivery(5, "2024-01-05 08:00")],
+        7: [_delivery(6, "2024-03-21 08:00")],
+    }
+    for batch_id, rows in batches.items():
+        frame = make_tables(spark, delivery_events=rows).delivery_events
+        buckets.apply_batch(frame, batch_id, buckets.DELIVERY_BUCKETS, out)
+        # a batch that fails after writing is run again with the same id and rows
+        buckets.apply_batch(frame, batch_id, buckets.DELIVERY_BUCKETS, out)
+    got = {r.bucket_date: (r.deliveries, r.detention_count) for r in
+           buckets.read_buckets(spark, out, buckets.DELIVERY_BUCKETS).collect()}
+    assert got == {d("2024-03-01"): (2, 2), None: (1, 1), d("2024-03-20"): (1, 1),
+                   d("2024-01-05"): (1, 1), d("2024-03-21"): (1, 1)}
+    late = [(r.year, r.month, r.late_rows) for r in buckets.late_months(spark, out).collect()]
+    assert late == [(2024, 1, 1)]
+    for table in ("buckets", "late_rows"):
+        assert len(spark.read.parquet(f"{out}/{table}").select("slot").distinct().collect()) <= 2
