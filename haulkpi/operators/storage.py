@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _local_master(spark: SparkSession) -> bool:
@@ -35,6 +35,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the session's checkpoint folder.
+
+    Meant for a small derived result (one row per month, per customer or per
+    truck-month) that several branches of one plan read, such as a report and
+    the company figure it is compared with: every branch then reads the stored
+    rows instead of rerunning the scans and shuffles of the fact tables behind
+    them. The lineage is cut as well, so a lost executor does not send the
+    work back to the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(root: str, name: str) -> str:
     """A new, unique folder name under ``root`` for one run's output."""
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from haulkpi.functions import (
     count_rows, count_when, is_delivery, late, month_of, percent, ratio, rounded, year_of,
 )
-from haulkpi.operators import ordered_rank, top_k, with_totals
+from haulkpi.operators import materialize, ordered_rank, top_k, with_totals
 from haulkpi.plans.sqltext import r, ym
 from haulkpi.sources import Tables
 
@@ -146,14 +146,17 @@ def high_value_low_service(t: Tables) -> DataFrame:
     The quartile cut is the exact order statistic at position ceil(3n/4) of
     customer revenue ascending, found with the distributed ordered rank; the
     company late rate is a one-row aggregate over the per-customer counts.
+    Per-customer revenue and delivery counts are stored once, since the cut,
+    the company rate and the candidates all read them.
     """
-    rev = _customer_revenue(t).select("customer_id", F.col("total_revenue").alias("customer_revenue"))
+    rev = materialize(_customer_revenue(t).select("customer_id",
+                                                  F.col("total_revenue").alias("customer_revenue")))
     ranked = ordered_rank(rev, [F.col("customer_revenue").asc(), F.col("customer_id").asc()],
                           position_col="_pos", group_rows_col="_n")
     cut = ranked.filter(F.col("_pos") == F.floor((F.col("_n") * 3 + 3) / 4)).select(
         F.col("customer_revenue").alias("_cut"))
-    late_counts = _customer_deliveries(t).groupBy("customer_id").agg(
-        count_rows().alias("total_deliveries"), count_when(late()).alias("_late"))
+    late_counts = materialize(_customer_deliveries(t).groupBy("customer_id").agg(
+        count_rows().alias("total_deliveries"), count_when(late()).alias("_late")))
     company = late_counts.agg(percent(F.sum("_late"), F.sum("total_deliveries"), None).alias("company_late_pct"))
     cand = with_totals(
         with_totals(rev, cut).filter(F.col("customer_revenue") >= F.col("_cut"))
