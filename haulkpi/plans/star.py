@@ -34,9 +34,14 @@ def date_dimension(t: Tables) -> DataFrame:
     rows are generated from that row, so the work is proportional to the
     number of days, not to the facts.
     """
-    bounds = None
+    by_table: dict[str, list[str]] = {}
     for table, col in CALENDAR_SOURCES:
-        b = t[table].agg(F.min(F.to_date(col)).alias("_lo"), F.max(F.to_date(col)).alias("_hi"))
+        by_table.setdefault(table, []).append(col)
+    bounds = None
+    for table, cols in by_table.items():
+        # least/greatest skip nulls, so a table whose one date column is all null still counts
+        b = t[table].agg(F.least(*[F.min(F.to_date(c)) for c in cols], F.lit(None).cast("date")).alias("_lo"),
+                         F.greatest(*[F.max(F.to_date(c)) for c in cols], F.lit(None).cast("date")).alias("_hi"))
         bounds = b if bounds is None else bounds.unionByName(b)
     span = bounds.agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")).filter(F.col("_lo").isNotNull())
     days = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("calendar_date"))

@@ -48,3 +48,24 @@ def test_month_fact_shuffles_once_per_stack(t):
     plan = plan_of(executive.exec_monthly_trend(t))
     # five sources stacked: one aggregation exchange on (year, month), no joins between sources
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("build", [
+    fleet.fleet_risk_score, fleet.top_risky_trucks, customers.high_value_low_service,
+    executive.revenue_forecast, executive.revenue_growth, executive.exec_kpi_summary,
+])
+def test_reports_read_each_fact_table_once(spark, t, build):
+    """A report that compares rows with a company figure derived from the same facts
+    reads those facts once: the shared rows are stored or the shuffle is reused."""
+    import re
+    from collections import Counter
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(build(t))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    scans = Counter(re.findall(r"FileScan parquet .*?/([a-z_]+)\.parquet", plan))
+    facts = ("trips", "loads", "delivery_events", "fuel_purchases", "maintenance_records", "safety_incidents")
+    assert all(scans[f] <= 1 for f in facts), scans
