@@ -5,20 +5,26 @@ partitioned by year and month. A full build rewrites them; a refresh
 recomputes only the months touched by new, corrected or removed base rows and
 replaces just those partitions (dynamic partition overwrite), which is safe to
 rerun: the same months are recomputed from the same inputs and replaced again.
+A month table beside the facts counts each fact's rows per month; a month
+that lost all its rows is marked with zero there, and readers skip it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.functions import is_delivery, month_of, year_of
+from haulkpi.operators import materialize
 from haulkpi.plans import drivers, executive, fleet
 from haulkpi.sources import Tables
 
 FACT_NAMES = ("fleet_monthly", "driver_monthly", "exec_monthly_trend")
+# Rows per (fact, year, month) of the stored facts; zero marks a month emptied by a refresh.
+MONTHS_TABLE = "_months"
 DIMENSIONS = ("trucks", "drivers")
 
 
@@ -39,28 +45,66 @@ def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
     writer.partitionBy("year", "month").parquet(path)
 
 
-def read_fact(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
-    """A stored fact read back with its own schema (null partitions read as null)."""
+def _read_stored(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
-def _manifest(spark: SparkSession, out_dir: str, schemas: Mapping[str, object]) -> DataFrame:
+def read_fact(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
+    """A stored fact read back with its own schema (null partitions read as null).
+
+    Only months the month table lists with rows for this fact are returned, so
+    a month whose rows all went away in a refresh reads as empty even though
+    its earlier partition files are still on disk.
+    """
+    stored = _read_stored(spark, out_dir, name, schema)
+    try:
+        months = spark.read.parquet(f"{out_dir.rstrip('/')}/{MONTHS_TABLE}")
+    except AnalysisException:
+        return stored
+    live = months.filter((F.col("fact_name") == name) & (F.col("row_count") > 0)).select(
+        F.col("year").alias("_y"), F.col("month").alias("_m"))
+    cond = stored["year"].eqNullSafe(live["_y"]) & stored["month"].eqNullSafe(live["_m"])
+    return stored.join(live, cond, "left_semi")
+
+
+def _count_months(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """(fact_name, year, month, row_count) for each month present in each fact."""
     manifest = None
     for name in FACT_NAMES:
-        stored = read_fact(spark, out_dir, name, schemas[name])
-        counts = stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count")).select(
+        counts = facts[name].groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("fact_name"), "year", "month", "row_count")
         manifest = counts if manifest is None else manifest.unionByName(counts)
     return manifest
 
 
-def materialize_monthly_facts(t: Tables, out_dir: str) -> DataFrame:
-    """Write the three facts partitioned by (year, month) under ``out_dir`` (a rerun
-    replaces the tables) and return (fact_name, year, month, row_count) per partition."""
+def _write_months(counts: DataFrame, out_dir: str, mode: str) -> None:
+    _write_partitioned(counts.select("fact_name", "row_count", "year", "month"),
+                       f"{out_dir.rstrip('/')}/{MONTHS_TABLE}", mode)
+
+
+def _stored_manifest(spark: SparkSession, out_dir: str, schemas: Mapping[str, object]) -> DataFrame:
+    return _count_months({n: _read_stored(spark, out_dir, n, schemas[n]) for n in FACT_NAMES})
+
+
+def _write_full(t: Tables, out_dir: str) -> DataFrame:
+    """Rewrite the three facts and the month table; return the month table's rows."""
     facts = build_facts(t)
     for name, df in facts.items():
         _write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "overwrite")
-    return _manifest(t.spark, out_dir, {n: df.schema for n, df in facts.items()})
+    _write_months(_stored_manifest(t.spark, out_dir, {n: df.schema for n, df in facts.items()}), out_dir,
+                  "overwrite")
+    return t.spark.read.parquet(f"{out_dir.rstrip('/')}/{MONTHS_TABLE}").select(
+        "fact_name", "year", "month", "row_count")
+
+
+def materialize_monthly_facts(t: Tables, out_dir: str) -> DataFrame:
+    """Write the three facts partitioned by (year, month) under ``out_dir`` (a rerun
+    replaces the tables) and return (fact_name, year, month, row_count) per partition.
+
+    The same counts are stored as the month table ``_months`` beside the facts;
+    a refresh keeps it current, with a zero for a month that lost all its rows.
+    """
+    return _write_full(t, out_dir)
 
 
 # -- refresh ----------------------------------------------------------------------------
@@ -164,13 +208,17 @@ def refresh_months(t: Tables, out_dir: str, changed: Mapping[str, DataFrame],
     months = sorted(set(months) | set(tuple(m) for m in extra_months),
                     key=lambda p: (p[0] is None, p[0] or 0, p[1] or 0))
     if everything:
-        facts = build_facts(t)
-        for name, df in facts.items():
-            _write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "overwrite")
+        _write_full(t, out_dir)
     elif months:
-        facts = recompute_months(t, months)
+        # the rebuilt months are small: store them once, then write and count from the stored rows
+        facts = {name: materialize(df) for name, df in recompute_months(t, months).items()}
         for name, df in facts.items():
             _write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "overwrite-dynamic")
+        zeros = t.spark.createDataFrame([(n, y, m, 0) for n in FACT_NAMES for y, m in months],
+                                        "fact_name string, year int, month int, row_count bigint")
+        counts = (_count_months(facts).unionByName(zeros)
+                  .groupBy("fact_name", "year", "month").agg(F.sum("row_count").alias("row_count")))
+        _write_months(counts, out_dir, "overwrite-dynamic")
     schema = fleet.fleet_monthly(t).schema
     stored = read_fact(t.spark, out_dir, "fleet_monthly", schema)
     return stored.select("truck_id", "year", "month", "total_trips", "total_fuel_cost",
