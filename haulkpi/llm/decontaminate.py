@@ -1,32 +1,35 @@
 """Benchmark passages inside documents, by a prefix-filtered set join.
 
-Every benchmark item is cut into windows of consecutive words. A document contains
-a window only if it contains all of the window's words, so with the words ordered
-by rarity the first one is a sufficient prefix: a document position is a candidate
-only where it holds the rarest word of some window. The word's place in the window
-says where the occurrence would begin and end (both must lie inside the document),
-and the words between are compared exactly.
-
-Rarity is counted over all documents. The benchmark is small next to the corpus
-but may grow, so its windows are sent out in blocks of a fixed size and the
-documents pass through one block after the other.
+Every benchmark item is cut into windows of consecutive words, and each window is a
+set of word shingles. A document contains a window only if it contains all of its
+shingles, so with the shingles ordered by rarity in the corpus the first one is a
+sufficient prefix: a place in a document is a candidate only where it holds the rarest
+shingle of some window. The shingle's place in the window says where the occurrence
+would begin, the window's length where it would end; both must lie inside the
+document, and then the words between are compared exactly.
+
+Rarity is counted over all documents. The benchmark is small next to the corpus but
+may grow, so its windows are sent out in blocks of a fixed size and the documents
+pass through one block after the other.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.llm.common import free_name
+from haulkpi.llm.common import free_name, run_hashes, word_hashes
 from haulkpi.operators.storage import materialize
 
 WINDOW_WORDS = 13
+SHINGLE_WORDS = 5
 #: Bytes of benchmark text sent out at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Letters and digits of ASCII in lower case, every other ASCII character as a blank.
 FOLD = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c > 0x7F else c + 32 if 0x41 <= c <= 0x5A else 32
              for c in range(256))
@@ -39,49 +42,69 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.encode().translate(FOLD).split() if text else []
 
 
-def item_windows(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
-    """All runs of ``size`` words; the whole item if it is shorter, none if it has no words."""
-    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
-
-
-def corpus_counts(docs: DataFrame, text_col: str, vocabulary: set[bytes]) -> dict[bytes, int]:
-    """How often each word of ``vocabulary`` occurs in the documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+class Windows:
+    """The different windows of a block of benchmark items."""
+
+    def __init__(self, items: list[tuple[str, str]], size: int):
+        found: dict[bytes, set[str]] = defaultdict(set)
+        for item, text in items:
+            words = plain_words(text)
+            for i in range(max(1, len(words) - size + 1) if words else 0):
+                found[b" ".join(words[i:i + size])].add(item)
+        self.text, self.items = list(found), [sorted(i) for i in found.values()]
+        self.length = np.array([t.count(b" ") + 1 for t in self.text], np.int64)
+        hashed = [word_hashes(t.split()) for t in self.text]
+        #: For each window its shingles; a window shorter than a shingle is one itself.
+        self.shingles = [run_hashes(h, min(SHINGLE_WORDS, len(h))) for h in hashed]
+        self.sizes = sorted({min(SHINGLE_WORDS, n) for n in self.length.tolist()})
+
+    def choose_rarest(self, counts: dict[int, int]) -> None:
+        """Index every window by the shingle that the corpus has least often."""
+        rarest = [min((counts.get(h, 0), h, i) for i, h in enumerate(s.tolist())) for s in self.shingles]
+        order = np.argsort(np.array([h for _, h, _ in rarest], np.uint64), kind="stable")
+        self.key = np.array([h for _, h, _ in rarest], np.uint64)[order]
+        self.before = np.array([i for _, _, i in rarest], np.int64)[order]
+        self.length = self.length[order]
+        self.text, self.items = ([x[i] for i in order] for x in (self.text, self.items))
+        self.shingles = []
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """Spans of words that are windows, and the items these belong to."""
+        spans, items, hashes = [], set(), word_hashes(words)
+        for size in self.sizes:
+            here = run_hashes(hashes, size)
+            first, last = (np.searchsorted(self.key, here, side) for side in ("left", "right"))
+            for at in np.flatnonzero(last > first).tolist():
+                for w in range(first[at], last[at]):
+                    start, end = at - self.before[w], at - self.before[w] + self.length[w]
+                    if start >= 0 and end <= len(words) and b" ".join(words[start:end]) == self.text[w]:
+                        spans.append((int(start), int(end)))
+                        items.update(self.items[w])
+        return spans, items
+
+
+def corpus_counts(docs: DataFrame, text_col: str, windows: Windows) -> dict[int, int]:
+    """How often each shingle of the windows occurs in the documents."""
+    wanted = np.unique(np.concatenate([np.zeros(0, np.uint64), *windows.shingles]))
+    shared, sizes = docs.sparkSession.sparkContext.broadcast(wanted), windows.sizes
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, total = shared.value, Counter()
+        known, total = shared.value, np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                total.update(filter(known.__contains__, plain_words(text)))
-        yield pd.DataFrame({"word": list(total), "n": list(total.values())})
-
-    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word binary, n long")
-    return {bytes(r["word"]): r["n"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-
-
-def index_windows(items: list[tuple[str, str]], size: int, counts: dict[bytes, int]) -> dict:
-    """Rarest word -> its place in the window and the window's length -> window -> items."""
-    index: dict = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-    for item, text in items:
-        for window in item_windows(plain_words(text), size):
-            at = min(range(len(window)), key=lambda i: (counts.get(window[i], 0), window[i]))
-            index[window[at]][at, len(window)][window].add(item)
-    return {w: {k: {x: sorted(i) for x, i in v.items()} for k, v in places.items()} for w, places in index.items()}
-
-
-def find_windows(words: list[bytes], index: dict) -> tuple[list[tuple[int, int]], set[str]]:
-    """Spans of words that are windows of the index, and the items these belong to."""
-    spans, items = [], set()
-    for at, word in enumerate(words):
-        if word in index:
-            for (before, length), windows in index[word].items():
-                start = at - before
-                if start >= 0 and start + length <= len(words):
-                    found = windows.get(tuple(words[start:start + length]))
-                    if found:
-                        spans.append((start, start + length))
-                        items.update(found)
-    return spans, items
+                hashes = word_hashes(plain_words(text))
+                for size in sizes:
+                    here = run_hashes(hashes, size)
+                    at = np.searchsorted(known, here)
+                    np.add.at(total, at[known[np.minimum(at, len(known) - 1)] == here], 1)
+        seen = np.flatnonzero(total[:len(known)])
+        yield pd.DataFrame({"shingle": known[seen].view(np.int64), "n": total[seen]})
+
+    if not len(wanted):
+        return {}
+    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "shingle long, n long")
+    # One row for each shingle of the block at most.
+    return {r["shingle"] % 2 ** 64: r["n"] for r in counts.groupBy("shingle").agg(F.sum("n").alias("n")).collect()}
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -112,24 +135,24 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: i
     marked = docs.withColumn(result_col, F.lit(None).cast(OVERLAP))
     for block in range(blocks):
         # About block_bytes of text, whatever the size of the benchmark.
-        part = items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        part = [(r["item"], r["text"]) for r in part]
-        counts = corpus_counts(docs, text_col, {w for _, t in part for w in plain_words(t)})
-        index = spark.sparkContext.broadcast(index_windows(part, window_words, counts))
-        marked = marked.withColumn(result_col, _marker(index)(F.col(text_col), F.col(result_col)))
+        part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        windows = Windows([(r["item"], r["text"]) for r in part], window_words)
+        windows.choose_rarest(corpus_counts(docs, text_col, windows))
+        marked = marked.withColumn(result_col, _marker(spark.sparkContext.broadcast(windows))(
+            F.col(text_col), F.col(result_col)))
         if blocks > 1:
             marked = materialize(marked)
     return marked
 
 
-def _marker(index):
+def _marker(windows):
     @F.pandas_udf(OVERLAP)
     def mark(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         for texts, earlier in batches:
             rows = []
             for text, old_items, old_spans in zip(texts, earlier["items"], earlier["spans"]):
                 words = plain_words(text)
-                spans, items = find_windows(words, index.value)
+                spans, items = windows.value.find(words)
                 if old_items is not None:
                     items.update(old_items)
                     spans += [tuple(map(int, s)) for s in old_spans]

@@ -67,8 +67,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
-    queued = mixing.queue_documents(documents(spark, data_dir))
-    return queued.select("doc_id", "source", "size", "source_size", "target",
+    mixed = mixing.mixed_sizes(documents(spark, data_dir))
+    return mixed.select("doc_id", "source", "size", "source_size", "target",
                          (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -17,6 +17,8 @@ from haulkpi.llm.common import WORD, free_name
 
 #: Characters a sentence ends with; closing quotes and brackets may follow.
 SENTENCE_END = r"[.!?:;…。！？।؟]['\"”’»)\]]*\s*$"
+#: Characters at the end of a line among which the mark must be.
+LINE_END = 8
 #: Signs between the links of a navigation bar, and how many of them make a line one.
 LINK_SIGNS, MOST_LINK_SIGNS = r"[|›»•·]", 3
 #: Phrases of cookie notices, footers and scripts.
@@ -25,6 +27,7 @@ BOILERPLATE = (r"(?i)\b(?:cookie policy|accept (?:all )?cookies|we use cookies|p
 #: Symbols that are rare in prose.
 SYMBOLS = r"[#*$%&|<>]"
 
+#: A power of two.
 PHRASE_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30
@@ -33,7 +36,8 @@ MOST_LOST = 50
 
 def line_fails(line: Column) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rule; blank lines don't."""
-    return line.rlike(WORD) & (~line.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(LINK_SIGNS)) >= MOST_LINK_SIGNS)
+    end = F.substring(F.rtrim(line), -LINE_END, LINE_END)
+    return line.rlike(WORD) & (~end.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(LINK_SIGNS)) >= MOST_LINK_SIGNS)
                                | line.rlike(BOILERPLATE))
 
 
@@ -55,6 +59,22 @@ def _repeated_words(phrases: Column) -> Column:
     return covered["n"]
 
 
+def _computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with further columns that are computed once for each row.
+
+    Spark copies the expression of an ordinary column into whatever uses it, filters
+    included; it doesn't do so for the output of a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def _with_phrases_doubled(df: DataFrame, phrases: str, size: int) -> DataFrame:
+    """Hashes of phrases of ``size`` words, one for each first word, become those of twice as many."""
+    doubled = F.transform(phrases, lambda h, i: F.xxhash64(h, F.get(phrases, i + size)))
+    longer = free_name(df, "_longer")
+    return _computed(df, {longer: doubled}).drop(phrases).withColumnRenamed(longer, phrases)
+
+
 def text_quality(docs: DataFrame, *, text_col: str = "text", result_col: str = "quality") -> DataFrame:
     """``docs`` with a struct ``result_col``:
 
@@ -69,36 +89,33 @@ def text_quality(docs: DataFrame, *, text_col: str = "text", result_col: str = "
     ``result_col`` is replaced.
     """
     docs = docs.drop(result_col)
-    text, words, lines, filled, phrases, bad = (
-        free_name(docs, f"_{n}") for n in ("text", "words", "lines", "filled", "phrases", "bad"))
-    whole = F.coalesce(F.col(text_col), F.lit(""))
-    parts = docs.withColumns({
+    words, lines, phrases, filled, fails, repeated, lost = (
+        free_name(docs, f"_{n}") for n in ("words", "lines", "phrases", "filled", "fails", "repeated", "lost"))
+    whole, n = F.coalesce(F.col(text_col), F.lit("")), F.size(words)
+    chars = lambda col: F.aggregate(col, F.lit(0), lambda a, x: a + F.char_length(x)).cast("long")
+
+    parts = _computed(docs, {
         words: F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), lines: F.split(whole, "\n", -1)})
-    n = F.size(words)
-    at = F.when(n >= PHRASE_WORDS, F.sequence(F.lit(1), n - PHRASE_WORDS + 1)).otherwise(F.array().cast("array<int>"))
-    parts = parts.withColumns({
-        phrases: F.transform(at, lambda i: F.xxhash64(F.slice(F.col(words), i, PHRASE_WORDS))),
-        filled: F.filter(lines, lambda x: x.rlike(WORD)), bad: F.filter(lines, line_fails)})
-    repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
-    chars = lambda col: F.aggregate(col, F.lit(0), lambda a, x: a + F.char_length(x))
-    long = lambda c: c.cast("long")
-    measures = F.struct(
-        long(n).alias("n_words"), long(chars(words)).alias("word_chars"),
-        long(F.regexp_count(whole, F.lit(SYMBOLS))).alias("n_symbols"),
-        long(F.size(filled) - F.size(F.array_distinct(filled))).alias("n_dup_lines"),
-        long(F.when(repeats, _repeated_words(F.col(phrases))).otherwise(0)).alias("n_repeat_words"),
-        long(chars(bad)).alias("lost_chars"),
-        F.when(F.size(bad) == 0, F.col(text_col)).otherwise(
-            F.array_join(F.filter(lines, lambda x: ~line_fails(x)), "\n")).alias("clean_text"),
-        long(chars(filled)).alias("chars"))
-    m = lambda name: F.col(f"{result_col}.{name}")
-    failed = (m("n_words") < LEAST_WORDS) | (m("n_repeat_words") * 100 > m("n_words") * MOST_REPEATED)
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return (parts.withColumn(result_col, measures).drop(words, lines, filled, phrases, bad)
-            .withColumn(result_col, F.struct(
-                *[m(c).alias(c) for c in names], failed.alias("base_failed"), m("lost_chars").alias("lost_chars"),
-                (~failed & (m("lost_chars") * 100 <= m("chars") * MOST_LOST)).alias("kept"),
-                m("clean_text").alias("clean_text"))))
+    parts = _computed(parts, {
+        phrases: F.transform(words, lambda w: F.xxhash64(w)),
+        filled: F.filter(lines, lambda x: x.rlike(WORD)), fails: F.transform(lines, line_fails)})
+    for size in (2 ** k for k in range(PHRASE_WORDS.bit_length() - 1)):
+        parts = _with_phrases_doubled(parts, phrases, size)
+    parts = parts.withColumn(phrases, F.slice(phrases, 1, F.greatest(n - PHRASE_WORDS + 1, F.lit(0))))
+    parts = _computed(parts, {
+        repeated: F.when(F.size(F.array_distinct(phrases)) < F.size(phrases), _repeated_words(F.col(phrases)))
+        .otherwise(0).cast("long"),
+        lost: chars(F.filter(lines, lambda x, i: F.get(fails, i)))})
+    failed = (n < LEAST_WORDS) | (F.col(repeated) * 100 > n * MOST_REPEATED)
+    clean = F.array_join(F.filter(lines, lambda x, i: ~F.get(fails, i)), "\n")
+    return _computed(parts, {result_col: F.struct(
+        n.cast("long").alias("n_words"), chars(words).alias("word_chars"),
+        F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.size(filled) - F.size(F.array_distinct(filled))).cast("long").alias("n_dup_lines"),
+        F.col(repeated).alias("n_repeat_words"), failed.alias("base_failed"), F.col(lost).alias("lost_chars"),
+        (~failed & (F.col(lost) * 100 <= chars(filled) * MOST_LOST)).alias("kept"),
+        F.when(F.col(lost) == 0, F.col(text_col)).otherwise(clean).alias("clean_text"),
+    )}).drop(words, lines, phrases, filled, fails, repeated, lost)
 
 
 def clean_documents(docs: DataFrame, *, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
@@ -107,9 +124,10 @@ def clean_documents(docs: DataFrame, *, text_col: str = "text", length_col: str
     A column ``length_col`` is taken to be the length of the text and follows it.
     """
     name = free_name(docs, "_quality")
-    kept = text_quality(docs, text_col=text_col, result_col=name).filter(F.col(f"{name}.kept"))
-    changed = {text_col: F.col(f"{name}.clean_text")}
+    clean = F.col(f"{name}.clean_text")
+    changed = {text_col: clean}
     if length_col in docs.columns:
-        changed[length_col] = F.when(F.col(text_col) == F.col(f"{name}.clean_text"), F.col(length_col)).otherwise(
-            F.char_length(f"{name}.clean_text")).cast(docs.schema[length_col].dataType)
+        changed[length_col] = F.when(F.col(f"{name}.lost_chars") == 0, F.col(length_col)).otherwise(
+            F.char_length(clean)).cast(docs.schema[length_col].dataType)
+    kept = text_quality(docs, text_col=text_col, result_col=name).filter(F.col(f"{name}.kept"))
     return kept.withColumns(changed).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -1,31 +1,30 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Every source is a queue of its documents in shuffled order. A document's virtual
-finish time is the number of tokens its source has sent once the document is
-through, divided by the source's target. All sources then reach their target at
-virtual time 1, which is the moment the total budget is spent, so the global
-order by finish time is cut there. A source whose target exceeds its size sends
-its documents again.
-
-The running totals of a source are summed in slices of the shuffled order, so a
-source with a third of all rows is spread over many tasks.
+finish time is the number of words its source has sent once the document is
+through, divided by the source's target. A source whose target exceeds its size
+sends its documents again in a further pass. All documents of all passes are then
+range-sorted by finish time, and the order is cut where the total budget is spent:
+at that moment every source has come as near to its target as whole documents allow.
+
+Running totals are summed in slices of the sorted rows, so a source with a third of
+all rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.llm.common import free_name, n_words
+from haulkpi.operators.ordering import ordered_rank
 from haulkpi.operators.storage import materialize
 
-SLICE_BITS = 12
-
 
 def fill_targets(sizes: Mapping, weights: Mapping, budget: float, max_repeats: int) -> dict:
-    """Tokens each source shall give: shares of ``budget`` by weight, none above
+    """Words each source shall give: shares of ``budget`` by weight, none above
     ``max_repeats`` times its size; what a full source leaves goes to the others by weight."""
     targets = dict.fromkeys(sizes, 0.0)
     open_, left = {s for s in sizes if weights[s] > 0}, float(budget)
@@ -46,84 +45,82 @@ def cycle_weights(sources, cycle=(3, 1, 2)) -> dict:
     return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
 
 
-def queue_documents(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, budget_ratio: float = 1.5,
-                    max_repeats: int = 2, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source", seed: int = 0) -> DataFrame:
-    """One row per document: (id, source, size, source_size, target, position, running, copies).
+def queue_place(id_col: str, text_col: str, seed: int) -> Column:
+    """A row's place in the shuffled queue of its source."""
+    return F.struct(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("hash"), F.col(id_col).alias("id"))
+
+
+def training_order(queued: DataFrame, passes: int) -> DataFrame:
+    """Every pass of the queued documents in the order of the mix;
+    ``words_so_far`` are those of all documents up to and with this one."""
+    rows = (queued.filter("target > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
+            .withColumn("finish_time", (F.col("running") + F.col("pass") * F.col("source_size")) / F.col("target")))
+    return ordered_rank(rows, [F.col(c) for c in ("finish_time", "pass", "place", "source", "size")],
+                        sum_col="size", position_col="mix_position", running_col="words_so_far")
+
 
-    ``size`` is the number of words, ``running`` the words its source has sent in
-    the first pass once it is through and ``copies`` how often the mix takes it.
-    ``weights`` maps every source (null is one) to its weight, or makes that
-    mapping from the list of sources: a mix names its sources, so there are few.
-    Whole documents are taken, so a source ends at most one document short of its
-    target. Null and empty texts have size 0. Rows that repeat an id within a
-    source are queued together. An empty table gives no rows.
+def mix_plan(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, budget_ratio: float = 1.5,
+             max_repeats: int = 2, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """What a mix takes, as two tables.
+
+    The first has a row (id, place, source, size) for each document, the second one for
+    each source: (source, source_size, target, cuts). ``cuts`` holds for each pass the
+    last place that the mix still takes, so ``copies`` tells from a document's place how
+    often it is taken.
+
+    ``weights`` maps every source (null is one) to its weight, or makes that mapping from
+    the list of sources: a mix names its sources, so there are few. ``size`` is the number
+    of words, 0 for null and empty texts. An empty table gives two empty ones.
     """
-    position = F.xxhash64(F.lit(seed), F.col(id_col))
     rows = materialize(docs.select(
-        F.col(id_col), F.col(source_col).cast("string").alias("source"),
-        n_words(F.col(text_col)).alias("size"), position.alias("position"),
-        F.shiftrightunsigned(position.bitwiseXOR(F.lit(-2 ** 63)), 64 - SLICE_BITS).alias("slice")))
-    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+        F.col(id_col).alias("id"), queue_place(id_col, text_col, seed).alias("place"),
+        F.col(source_col).cast("string").alias("source"), n_words(F.col(text_col)).alias("size")))
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = fill_targets(sizes, weights, budget_ratio * sum(sizes.values()), max_repeats)
+    # One row for each source of the mix.
     plan = rows.sparkSession.createDataFrame(
-        [(s, int(n), targets[s]) for s, n in sizes.items()], "_source string, source_size long, target double")
-
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = slices.select(F.col("source").alias("_s"), F.col("slice").alias("_l"),
-                           F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("source", "slice").orderBy("position", id_col)
-    queued = (rows.withColumn("_inside", F.sum("size").over(inside))
-              .join(before, F.col("source").eqNullSafe(F.col("_s")) & (F.col("slice") == F.col("_l")))
-              .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))))
-    running = F.col("_before") + F.col("_inside")
-    return queued.select(id_col, "source", "size", "source_size", "target", "position",
-                         running.alias("running"),
-                         sum(passed(running, p).cast("int") for p in range(max_repeats)).alias("copies"))
+        [(s, int(n), targets[s]) for s, n in sizes.items()], "source string, source_size long, target double")
+    queued = ordered_rank(rows, [F.col("place"), F.col("size")], group_by=["source"], sum_col="size",
+                          position_col=None, running_col="running")
+    queued = _with_source(queued, plan)
+    taken = training_order(queued, max_repeats).filter(F.col("words_so_far") <= sum(targets.values()) + 0.5)
+    cuts = (taken.groupBy("source", "pass").agg(F.max("place").alias("cut"))
+            .groupBy("source").agg(F.collect_list("cut").alias("cuts")))
+    return rows, materialize(_with_source(plan, cuts, "left"))
 
 
-def finish_time(running: Column, passes: int) -> Column:
-    """Virtual time at which a document is through in the given pass (0 is the first);
-    null for a source that gets nothing."""
-    return F.try_divide(running + passes * F.col("source_size"), F.col("target"))
+def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    right = right.withColumnRenamed("source", "_source")
+    return left.join(F.broadcast(right), F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
-def passed(running: Column, passes: int) -> Column:
-    """Whether that pass of a document ends before the budget is spent (rounding aside)."""
-    return F.coalesce(finish_time(running, passes) <= 1 + 1e-12, F.lit(False))
+def copies(place: Column, cuts: Column) -> Column:
+    """How often a document is taken, from its place and the cuts of its source."""
+    return F.when(cuts.isNull(), 0).otherwise(F.size(F.filter(cuts, lambda c: place <= c)))
 
 
-def training_order(queued: DataFrame) -> DataFrame:
-    """The taken copies of the queued documents, range-sorted over the cluster by virtual finish time."""
-    copies = queued.filter("copies > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    timed = copies.withColumn("finish_time", finish_time(F.col("running"), F.col("pass")))
-    return timed.orderBy("finish_time", "position", queued.columns[0])
+def mixed_sizes(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, id_col: str = "doc_id",
+                **options) -> DataFrame:
+    """(id, source, size, source_size, target, copies): one row per document, taken or not."""
+    rows, sources = mix_plan(docs, weights, id_col=id_col, **options)
+    return _with_source(rows, sources).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target",
+        copies(F.col("place"), F.col("cuts")).alias("copies"))
 
 
 def mix(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, id_col: str = "doc_id",
-        source_col: str = "source", seed: int = 0, **options) -> DataFrame:
+        text_col: str = "text", source_col: str = "source", seed: int = 0, **options) -> DataFrame:
     """``docs`` as mixed: each row as often as the mix takes it, with the columns it has.
 
-    A source's queue is cut at one place, so the last document it sends in its
-    unfinished pass decides for all its rows, and texts are neither joined nor moved.
+    Only the cuts of each source are joined to the documents, so no text is shuffled.
+    Rows that repeat both id and text stand at one place and are taken together.
     """
-    queued = queue_documents(docs, weights, id_col=id_col, source_col=source_col, seed=seed, **options)
-    key = F.struct(F.col("position"), F.col(id_col).alias("id"))
-    # In a source, copies only fall along the queue: from the last pass's number to one less.
-    cuts = (queued.groupBy("source").agg(F.max("copies").alias("most"), F.min("copies").alias("least"))
-            .select(F.col("source").alias("_s"), "most", "least"))
-    last = (queued.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("_s")))
-            .filter(F.col("copies") == F.col("most"))
-            .groupBy("source").agg(F.max(key).alias("last"), F.first("most").alias("most"),
-                                   F.first("least").alias("least")))
-    cut = free_name(docs, "_cut")
-    marks = last.select(F.struct(F.col("source"), "last", "most", "least").alias(cut))
-    here = F.struct(F.xxhash64(F.lit(seed), F.col(id_col)).alias("position"), F.col(id_col).alias("id"))
-    times = F.when(here <= F.col(f"{cut}.last"), F.col(f"{cut}.most")).otherwise(F.col(f"{cut}.least"))
-    # One row per source of the mix.
-    joined = docs.join(F.broadcast(marks), docs[source_col].eqNullSafe(F.col(f"{cut}.source")))
-    again = free_name(docs, "_again")
+    _, sources = mix_plan(docs, weights, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **options)
+    again, marks = free_name(docs, "_again"), free_name(docs, "_mix")
+    sources = sources.select(F.struct("source", "cuts").alias(marks))
+    joined = docs.join(F.broadcast(sources), F.col(source_col).cast("string").eqNullSafe(F.col(f"{marks}.source")))
+    times = copies(queue_place(id_col, text_col, seed), F.col(f"{marks}.cuts"))
     return (joined.withColumn(again, F.explode(F.array_repeat(F.lit(0), times)))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -20,19 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.llm.common import lower_words
+from haulkpi.llm.common import lower_words, run_hashes, word_hashes
 
 K = 12
 SPREAD = 12
 SHINGLE = 5
 #: Gap between two matches, in words, that costs as much as a match gains.
 GAP = 64
-#: An odd multiplier for rolling hashes.
-BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,11 +37,7 @@ def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     n = len(words) - K + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
-    kmers = np.zeros(n, np.uint64)
-    for i in range(K):
-        kmers = (kmers ^ hashes[i:i + n]) * BASE
-        kmers ^= kmers >> np.uint64(29)
+    kmers = run_hashes(word_hashes(words), K)
     windows = np.lib.stride_tricks.sliding_window_view(kmers, min(SPREAD, n))
     at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
     return kmers[at].view(np.int64), at
@@ -167,9 +160,12 @@ def _passage_rows(similarity: float):
     return rows
 
 
-@F.pandas_udf("string")
-def _words_between(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
-    return pd.Series([b" ".join(lower_words(t)[a:b]).decode() for t, a, b in zip(text, first, last)], dtype=object)
+def _words_between(text: str, first: str, last: str) -> Column:
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+        return pd.Series([b" ".join(lower_words(t)[a:b]).decode() for t, a, b in zip(text, first, last)], dtype=object)
+
+    return cut(text, first, last)
 
 
 def _in_long_stretches(min_words: int):

@@ -6,9 +6,10 @@ slot its key hashes to. A shard takes no more than its capacity: rows beyond it
 continue clockwise to the next virtual node whose shard has room. All shards
 first serve their own rows, so only the excess of overfull shards moves.
 
-Rows are counted per ring slot; where each slot's rows go is worked out from
-those counts alone (one number per slot, however large the table) and joined
-back to the rows, numbered inside their slot.
+Rows are counted per ring slot, each slot in a few pieces so that rows with one
+very common key don't meet in one task. Where each piece's rows go is worked out
+from those counts alone (a fixed number of them, however large the table) and
+joined back to the rows, numbered inside their piece.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from haulkpi.llm.common import free_name
 from haulkpi.operators.storage import materialize
 
-RING_BITS = 14
+RING_BITS = 12
+#: Pieces of a ring slot, by a hash of the whole row.
+PIECE_BITS = 4
 
 
 def ring_owners(spark, shards: int, virtual_nodes: int, ring_bits: int = RING_BITS) -> list[int]:
@@ -40,25 +43,25 @@ def capacities(rows: int, shards: int, slack: float) -> list[int]:
 
 
 def place(counts: dict[int, int], nodes: list[tuple[int, int]], room: list[int]) -> list[tuple]:
-    """Where the rows of every ring slot go.
+    """Where the rows of every piece go; its number is that of its ring slot and PIECE_BITS more.
 
-    Returns (ring slot, first row, row after the last, shard, shard position of the first row).
-    In step k each slot offers what it has left to the k-th virtual node clockwise.
+    Returns (piece, first row, row after the last, shard, shard position of the first row).
+    In step k each piece offers what it has left to the k-th virtual node clockwise.
     """
     room, filled = list(room), [0] * len(room)
     at = [n[0] for n in nodes]
-    waiting = [(slot, bisect.bisect_left(at, slot), 0, n) for slot, n in sorted(counts.items()) if n]
+    waiting = [(piece, bisect.bisect_left(at, piece >> PIECE_BITS), 0, n) for piece, n in sorted(counts.items())]
     placed = []
     while waiting:
         left = []
-        for slot, node, done, n in waiting:
+        for piece, node, done, n in waiting:
             shard = nodes[node % len(nodes)][1]
             take = min(n - done, room[shard] - filled[shard])
             if take:
-                placed.append((slot, done, done + take, shard, filled[shard]))
+                placed.append((piece, done, done + take, shard, filled[shard]))
                 filled[shard] += take
             if done + take < n:
-                left.append((slot, node + 1, done + take, n))
+                left.append((piece, node + 1, done + take, n))
         waiting = left
     return placed
 
@@ -79,18 +82,20 @@ def assign_shards(df: DataFrame, shards: int, *, key: str = "doc_id", virtual_no
         raise ValueError("shards and virtual_nodes must be at least 1")
     spark = df.sparkSession
     kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
-    ring, nth, hashed = (free_name(df, c) for c in ("_ring", "_nth", "_hash"))
-    rows = df.withColumn(hashed, F.xxhash64(F.lit("row"), F.col(key)))
-    rows = materialize(rows.withColumn(ring, F.shiftrightunsigned(hashed, 64 - ring_bits)))
-    counts = {r[0]: r[1] for r in rows.groupBy(ring).count().collect()}
+    piece, nth, hashed = (free_name(df, c) for c in ("_piece", "_nth", "_hash"))
+    rows = df.withColumn(hashed, F.xxhash64(*[F.col(c) for c in kept]))
+    rows = materialize(rows.withColumn(piece, F.shiftleft(
+        F.shiftrightunsigned(F.xxhash64(F.lit("row"), F.col(key)), 64 - ring_bits), PIECE_BITS)
+        + F.shiftrightunsigned(hashed, 64 - PIECE_BITS)))
+    counts = {r[0]: r[1] for r in rows.groupBy(piece).count().collect()}
     plan = place(counts, ring_owners(spark, shards, virtual_nodes, ring_bits),
                  capacities(sum(counts.values()), shards, slack))
     moves = spark.createDataFrame(
         plan, "_at long, _from long, _to long, shard int, _first long")
-    order = Window.partitionBy(ring).orderBy(hashed, *[F.col(c) for c in kept])
+    order = Window.partitionBy(piece).orderBy(hashed, *[F.col(c) for c in kept])
     numbered = rows.withColumn(nth, F.row_number().over(order) - 1)
-    # One row per ring slot and shard that serves it: bounded by the ring, not by the table.
-    joined = numbered.join(F.broadcast(moves), (numbered[ring] == moves["_at"])
+    # One row per piece and shard that serves it: bounded by the ring, not by the table.
+    joined = numbered.join(F.broadcast(moves), (numbered[piece] == moves["_at"])
                            & (numbered[nth] >= moves["_from"]) & (numbered[nth] < moves["_to"]))
     return joined.select(*[numbered[c] for c in kept], moves["shard"],
                          (moves["_first"] + numbered[nth] - moves["_from"]).alias("slot"))

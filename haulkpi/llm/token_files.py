@@ -208,13 +208,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Encode whole texts, end each with ``end_id`` and write them in ascending id order to ``path``.
 
     ``path`` must be new. Null and empty texts give the end id alone. Null ids come
-    first; rows that repeat an id follow each other, ordered by text. An empty table
+    first; rows that repeat an id follow each other, ordered by a hash of the text. An empty table
     gives a table of files without chunks. The tokenizer file must be there on every
     executor and fit ``WordEncoder``.
     """
     parts = shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    ordered = texts.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
+    order = ["id", F.xxhash64("text"), F.octet_length("text")]  # also deals out rows that repeat one id
+    ordered = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ordered.mapInPandas(_chunks(tokenizer_path, end_id, "id", "text"), CHUNK_SCHEMA).write.parquet(path)
 
 
