@@ -10,8 +10,8 @@
    chain that ends before it in both texts, less a cost for the gap, in a Fenwick tree.
 4. Chains are aligned on the words around them: matches grow into blocks of equal
    words, and blocks are joined while the passage stays similar enough.
-5. A document's passages are merged. Where they cover ``min_words`` words in a row,
-   the text there occurred before, even if its parts come from different documents.
+5. A document's overlapping passages are merged. Where they cover ``min_words`` words in
+   a row, the text there occurred before, even if its parts come from different documents.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.llm.common import lower_words, run_hashes, word_hashes
+from haulkpi.llm.common import BASE, lower_words, run_hashes, word_hashes
 
 K = 12
 SPREAD = 12
@@ -40,7 +40,12 @@ def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     kmers = run_hashes(word_hashes(words), K)
     windows = np.lib.stride_tricks.sliding_window_view(kmers, min(SPREAD, n))
     at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    return kmers[at].view(np.int64), at
+    # Where a few words repeat over and over, all seeds are equal: number them from where that begins.
+    found, i = kmers[at], np.arange(len(at))
+    begins = np.append(True, found[1:] != found[:-1])
+    nth = (at - at[np.maximum.accumulate(np.where(begins, i, 0))]) // SPREAD
+    kept = begins | np.append(True, nth[1:] != nth[:-1])
+    return (found ^ nth.astype(np.uint64) * BASE)[kept].view(np.int64), at[kept]
 
 
 def _seed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,7 +180,7 @@ def _in_long_stretches(min_words: int):
             for doc, passages in zip(batch["doc"], batch["passages"]):
                 stretch, end = [], -1
                 for p in [*sorted(passages, key=lambda p: (p["start"], p["end"])), None]:
-                    if p is None or p["start"] > end:
+                    if p is None or p["start"] >= end:
                         if stretch and end - stretch[0]["start"] >= min_words:
                             kept += [{"doc": doc, **dict(s)} for s in stretch]
                         stretch, end = [], -1
