@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -78,6 +79,7 @@ def learned_texts(text: str, starts, ends, loss) -> list[str]:
     return [unescape(text[a:b]) for a, b in stretches]
 
 
+@lru_cache(maxsize=1)
 def chat_tokenizer(path: str) -> Tokenizer:
     """The tokenizer at ``path``, whose vocabulary the markers extend."""
     tokenizer = Tokenizer.from_file(path)

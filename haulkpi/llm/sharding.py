@@ -31,7 +31,7 @@ PIECE_BITS = 4
 def ring_owners(spark, shards: int, virtual_nodes: int, ring_bits: int = RING_BITS) -> list[int]:
     """The virtual nodes in clockwise order, each as (ring slot, shard)."""
     nodes = (spark.range(shards * virtual_nodes)
-             .select((F.col("id") % shards).cast("int").alias("shard"),
+             .select(F.floor(F.col("id") / virtual_nodes).cast("int").alias("shard"),
                      F.shiftrightunsigned(F.xxhash64(F.lit("node"), "id"), 64 - ring_bits).alias("at")))
     return sorted((r["at"], r["shard"]) for r in nodes.collect())
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -79,13 +80,19 @@ class TokenCounter:
         return total + int((left >= begin).sum())
 
 
+@lru_cache(maxsize=1)
+def token_counter(model_path: str, **options) -> TokenCounter:
+    """One counter for all tasks of a Python process."""
+    return TokenCounter(model_path, **options)
+
+
 def token_count(text: Column, model_path: str, **options) -> Column:
     """Number of tokens of a text as a long; 0 for null and empty texts. The model file
     must be there on every executor."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(model_path, **options)
+        counter = token_counter(model_path, **options)
         for texts in batches:
             yield pd.Series([counter.count(t) for t in texts], dtype="int64")
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -164,6 +165,12 @@ class WordEncoder:
         return [b"".join([self.known[w] for w in words]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, with the words it has learned."""
+    return WordEncoder(path)
+
+
 def batches_of_text(docs: Iterator[tuple], chars: int = BATCH_CHARS) -> Iterator[list[tuple]]:
     """(id, text) pairs in lists that end once they hold ``chars`` characters."""
     batch, n = [], 0
@@ -179,7 +186,7 @@ def batches_of_text(docs: Iterator[tuple], chars: int = BATCH_CHARS) -> Iterator
 
 def _chunks(tokenizer_path: str, end_id: int, id_col: str, text_col: str):
     def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         part, number, start, docs, parts, n = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def row() -> pd.DataFrame:
