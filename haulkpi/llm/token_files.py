@@ -33,7 +33,7 @@ PERCENTILE = 90
 #: Ids after which a chunk ends (with the document that reaches it).
 CHUNK_IDS = 1 << 18
 #: Different words whose ids a task remembers.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: Plain words encoded as one text.
 TOGETHER = 500
 #: How the tokenizer marks the last token of a word.
@@ -41,7 +41,7 @@ WORD_END = "</w>"
 #: Marks that are split off a word before it is looked up.
 MARKS = (".", ",", "!", "?", ":", ";")
 #: Characters of text that are split into words at a time.
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 21
 
 #: A chunk's ids once packed: for each block its smallest id, width, first byte and first exception.
 PACKED = ("least array<long>, width array<int>, block_start array<int>, exception_start array<int>, blocks binary, "
