@@ -165,11 +165,18 @@ def materialize_monthly_facts(spark, data_dir):
 
 
 # -- streaming ---------------------------------------------------------------------------------
+def _refresh_late(spark, data_dir):
+    """Late rows refresh the stored monthly facts that ``spark.haulkpi.facts.dir`` names, if it is set."""
+    facts = spark.conf.get("spark.haulkpi.facts.dir", None)
+    return materialize.late_month_refresher(_t(spark, data_dir), facts) if facts else None
+
+
 def delivery_daily_buckets_stream(spark, data_dir):
     """Stream the delivery events table into daily buckets; return the current buckets."""
     out = fresh_path(output_root(spark), "delivery_buckets")
     stream = stream_table(spark, data_dir, "delivery_events", glob="delivery_events.parquet")
-    buckets.run_bucket_stream(stream, buckets.DELIVERY_BUCKETS, out, f"{out}/_checkpoint")
+    buckets.run_bucket_stream(stream, buckets.DELIVERY_BUCKETS, out, f"{out}/_checkpoint",
+                              on_late=_refresh_late(spark, data_dir))
     return buckets.read_buckets(spark, out, buckets.DELIVERY_BUCKETS)
 
 
@@ -178,7 +185,8 @@ def cost_daily_buckets_stream(spark, data_dir):
     out = fresh_path(output_root(spark), "cost_buckets")
     fuel = stream_table(spark, data_dir, "fuel_purchases", glob="fuel_purchases.parquet")
     maint = stream_table(spark, data_dir, "maintenance_records", glob="maintenance_records.parquet")
-    buckets.run_bucket_stream(buckets.cost_rows(fuel, maint), buckets.COST_BUCKETS, out, f"{out}/_checkpoint")
+    buckets.run_bucket_stream(buckets.cost_rows(fuel, maint), buckets.COST_BUCKETS, out, f"{out}/_checkpoint",
+                              on_late=_refresh_late(spark, data_dir))
     return buckets.read_buckets(spark, out, buckets.COST_BUCKETS)
 
 

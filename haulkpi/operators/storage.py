@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -56,15 +57,19 @@ def fresh_path(root: str, name: str) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables the jobs write: ``spark.haulkpi.output.dir`` if the session sets
-    it, else the session's warehouse folder (``spark.sql.warehouse.dir``); a local-mode
-    session with neither configured writes to a new folder of its own."""
-    root = spark.conf.get("spark.haulkpi.output.dir", None)
-    if not root:
-        if _local_master(spark) and not spark.conf.get("spark.sql.warehouse.dir", "").startswith(
-                ("hdfs:", "s3", "gs:", "abfs")):
-            # A single-machine session without a configured root writes to a folder of its own.
-            root = tempfile.mkdtemp(prefix="haulkpi-output-")
-            spark.conf.set("spark.haulkpi.output.dir", root)
-        else:
-            root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    it, else the session's warehouse folder.
+
+    A local session with neither gets a new folder of its own. On a cluster a warehouse on
+    local disks is an error: each executor would write to its own disk and the tables be
+    incomplete. (A shared folder mounted on every machine can be named in the first setting.)
+    """
+    named = spark.conf.get("spark.haulkpi.output.dir", None)
+    if named:
+        return named.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not _local_master(spark):
+        if warehouse.startswith("file:"):
+            raise RuntimeError("set spark.haulkpi.output.dir or spark.sql.warehouse.dir to a shared folder")
+        return warehouse
+    default = warehouse.endswith(f"{os.getcwd()}/spark-warehouse")
+    return tempfile.mkdtemp(prefix="haulkpi-output-") if default else warehouse

@@ -35,9 +35,11 @@ def build_facts(t: Tables) -> dict[str, DataFrame]:
 
 
 def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
-    """Write by (year, month), one task per month. ``mode`` 'overwrite' replaces the
-    table; 'overwrite-dynamic' replaces only the partitions present in ``df``."""
-    writer = df.repartition("year", "month").write.mode("overwrite")
+    """Write by (year, month). Spark balances the tasks by size: a large month is split over
+    several and small ones share one, so files follow the data and not tasks x months.
+    ``mode`` 'overwrite' replaces the table; 'overwrite-dynamic' replaces only the
+    partitions present in ``df``."""
+    writer = df.hint("rebalance", "year", "month").write.mode("overwrite")
     if mode == "overwrite-dynamic":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
@@ -176,9 +178,9 @@ def _month_filter(col: str, months: list[tuple]):
 def recompute_months(t: Tables, months: list[tuple]) -> dict[str, DataFrame]:
     """The rows of the three facts for ``months`` only, read from the current tables.
 
-    Sources keyed by the month being rebuilt are filtered by date range; the
-    trips paired with rebuilt loads or deliveries are read whole, since a
-    load's trips may be dispatched in another month.
+    Sources keyed by the month being rebuilt are filtered by date range. A load's
+    trips may be dispatched in another month, so trips to pair with rebuilt loads
+    and deliveries are picked by load before anything is grouped.
     """
     trips = t.trips.filter(_month_filter("dispatch_date", months))
     loads = t.loads.filter(_month_filter("load_date", months))
@@ -188,8 +190,9 @@ def recompute_months(t: Tables, months: list[tuple]) -> dict[str, DataFrame]:
     inc = t.safety_incidents.filter(_month_filter("incident_date", months))
     by_month = t.replace(trips=trips, loads=loads, delivery_events=events, fuel_purchases=fuel,
                          maintenance_records=maint, safety_incidents=inc)
-    driver_parts = [drivers._trip_part(by_month),
-                    drivers._paired_part(t.replace(loads=loads, delivery_events=events)),
+    served = loads.select("load_id").union(events.select("load_id")).distinct()
+    paired = t.replace(loads=loads, delivery_events=events, trips=t.trips.join(served, "load_id", "left_semi"))
+    driver_parts = [drivers._trip_part(by_month), drivers._paired_part(paired),
                     drivers._incident_part(by_month)]
     return {"fleet_monthly": fleet.fleet_monthly(by_month),
             "driver_monthly": drivers.driver_monthly_from_parts(t, driver_parts),
@@ -225,33 +228,7 @@ def refresh_months(t: Tables, out_dir: str, changed: Mapping[str, DataFrame],
                          "total_maintenance_cost", "incident_count")
 
 
-def _manifest_sql() -> str:
-    from haulkpi.plans.drivers import DRIVER_MONTHLY_SQL
-    from haulkpi.plans.executive import EXEC_MONTHLY_TREND_SQL
-    from haulkpi.plans.fleet import FLEET_MONTHLY_SQL
-    parts = [f"SELECT '{name}' AS fact_name, year, month, count(*) AS row_count FROM ({sql}) f GROUP BY ALL"
-             for name, sql in (("fleet_monthly", FLEET_MONTHLY_SQL), ("driver_monthly", DRIVER_MONTHLY_SQL),
-                               ("exec_monthly_trend", EXEC_MONTHLY_TREND_SQL))]
-    return "\nUNION ALL\n".join(parts)
-
-
-# The manifest equals the partition row counts of the three facts computed in full.
-MATERIALIZE_MONTHLY_FACTS_SQL = _manifest_sql()
-
-
-def _refresh_sql() -> str:
-    from haulkpi.plans.fleet import FLEET_MONTHLY_SQL
-    return (f"SELECT truck_id, year, month, total_trips, total_fuel_cost, total_maintenance_cost, incident_count "
-            f"FROM ({FLEET_MONTHLY_SQL}) f")
-
-
-# After a refresh the stored fleet fact equals its full recomputation on the current tables.
-REFRESH_MONTHS_SQL = _refresh_sql()
-
-
-def refresh_late_months(t: Tables, out_dir: str, late_rows: DataFrame) -> DataFrame:
-    """Refresh the stored facts for the months of rows that reached the daily buckets
-    after their day had closed (``late_rows`` has year and month columns, e.g. from
-    :func:`haulkpi.streaming.late_months`). The month list is bounded by the calendar."""
-    months = [tuple(r) for r in late_rows.select("year", "month").distinct().collect()]
-    return refresh_months(t, out_dir, {}, extra_months=months)
+def late_month_refresher(t: Tables, out_dir: str):
+    """A function for the ``on_late`` argument of the bucket streams: it refreshes the facts
+    stored under ``out_dir`` for a list of (year, month) pairs, from the current tables."""
+    return lambda months: refresh_months(t, out_dir, {}, extra_months=months)

@@ -106,9 +106,8 @@ def star_schema_build(t: Tables, out_dir: str, max_records_per_file: int = 5_000
         seen = Observation(name)
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if partitioned:
-            # Raw facts keep their scan parallelism: each task sorts its rows by month and
-            # writes one file per month it holds, capped in rows; no shuffle, no month-sized task.
-            (observed.sortWithinPartitions("year", "month").write.mode("errorifexists")
+            # Spark splits large months over tasks and lets small ones share one.
+            (observed.hint("rebalance", "year", "month").write.mode("errorifexists")
              .option("maxRecordsPerFile", max_records_per_file)
              .partitionBy("year", "month").parquet(f"{root}/{name}"))
         else:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.functions import is_delivery, late, on_time, percent, ratio, rounded
+from haulkpi.operators import materialize
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,6 @@ class BucketSpec:
     keys: Sequence[str]
     measures: dict[str, Callable[[], Column]]
 
-    def partial(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*[fn().alias(n) for n, fn in self.measures.items()])
-
 
 def _delivery_rows(df: DataFrame) -> DataFrame:
     d = df.filter(is_delivery())
@@ -168,42 +166,51 @@ def _timestamp(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def apply_batch(batch: DataFrame, batch_id: int, spec: BucketSpec, out_dir: str, lateness: str = "3 days") -> None:
+def apply_batch(batch: DataFrame, batch_id: int, spec: BucketSpec, out_dir: str, lateness: str = "3 days",
+                on_late: Callable[[list[tuple[int, int]]], object] | None = None) -> None:
     """Add one batch of raw source rows to the bucket state under ``out_dir``.
 
     Tables written: ``buckets`` (keys, measures and the largest event time seen
     so far) and ``late_rows`` (rows that arrived behind the watermark, counted
     per source, year and month). Each is a two-slot state table, so its size is
     bounded by the number of buckets, not by the number of batches.
+
+    The batch is read once: its daily sums, kept as a small table, also tell the
+    largest event time and the late rows. ``on_late`` is called last, with the
+    (year, month) pairs of this batch's late rows. A batch that is replayed after
+    a failure calls it again, so it must be safe to repeat; later batches don't.
     """
     spark = batch.sparkSession
     root = out_dir.rstrip("/")
     buckets_path, late_path = f"{root}/buckets", f"{root}/late_rows"
-    rows = spec.project(batch).persist()
-    try:
-        previous_slot, previous = _newest_slot(spark, buckets_path, before=batch_id)
-        seen = previous.agg(F.max("max_event_ts")).first()[0] if previous is not None else None
-        if seen is not None:
-            watermark = _timestamp(seen) - F.expr(f"INTERVAL {lateness}")
-            late_partial = (rows.filter(F.col("_event_ts") < watermark)
-                            .select(F.lit(spec.name).alias("source"), F.year("_event_ts").alias("year"),
-                                    F.month("_event_ts").alias("month")))
-            late_slot, late_previous = _newest_slot(spark, late_path, before=batch_id)
-            late_state = _merge(_LATE_KEYS, None if late_previous is None else late_previous.select(
-                *_LATE_KEYS.keys, *_LATE_KEYS.measures), _LATE_KEYS.partial(late_partial))
-            _write_slot(late_state, late_path, late_slot, batch_id)
-        batch_max = rows.agg(F.max("_event_ts")).first()[0]
-        newest = max((t for t in (seen, batch_max) if t is not None), default=None)
-        state = _merge(spec, None if previous is None else previous.select(*spec.keys, *spec.measures),
-                       spec.partial(rows))
-        _write_slot(state.withColumn("max_event_ts", _timestamp(newest)), buckets_path, previous_slot, batch_id)
-    finally:
-        rows.unpersist()
+    previous_slot, previous = _newest_slot(spark, buckets_path, before=batch_id)
+    seen = previous.agg(F.max("max_event_ts")).first()[0] if previous is not None else None
+    watermark = _timestamp(seen) - F.expr(f"INTERVAL {lateness}")
+    daily = materialize(spec.project(batch).groupBy(*spec.keys).agg(
+        *[fn().alias(n) for n, fn in spec.measures.items()], F.max("_event_ts").alias("_newest"),
+        F.count_if(F.col("_event_ts") < watermark).alias("_behind")))
+    behind = (daily.filter("_behind > 0").groupBy(F.lit(spec.name).alias("source"), F.year("bucket_date").alias("year"),
+                                                F.month("bucket_date").alias("month"))
+            .agg(F.sum("_behind").alias("late_rows")))
+    if seen is not None:
+        late_slot, late_previous = _newest_slot(spark, late_path, before=batch_id)
+        late_state = _merge(_LATE_KEYS, None if late_previous is None else late_previous.select(
+            *_LATE_KEYS.keys, *_LATE_KEYS.measures), behind)
+        _write_slot(late_state, late_path, late_slot, batch_id)
+    newest = max((t for t in (seen, daily.agg(F.max("_newest")).first()[0]) if t is not None), default=None)
+    state = _merge(spec, None if previous is None else previous.select(*spec.keys, *spec.measures),
+                   daily.drop("_newest", "_behind"))
+    _write_slot(state.withColumn("max_event_ts", _timestamp(newest)), buckets_path, previous_slot, batch_id)
+    if on_late is not None:
+        months = [(r["year"], r["month"]) for r in behind.collect()]  # at most one for each calendar month
+        if months:
+            on_late(months)
 
 
 def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpoint_dir: str,
                       lateness: str = "3 days", available_now: bool = True,
-                      processing_time: str | None = None):
+                      processing_time: str | None = None,
+                      on_late: Callable[[list[tuple[int, int]]], object] | None = None):
     """Start the bucket query over ``stream`` (raw rows of the source) and, with
     ``available_now``, run it until the source is drained.
 
@@ -211,7 +218,7 @@ def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpo
     at ``checkpoint_dir`` records which batches are committed.
     """
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, spec, out_dir, lateness))
+              .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, spec, out_dir, lateness, on_late))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)

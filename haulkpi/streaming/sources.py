@@ -8,13 +8,12 @@ from haulkpi.sources.schemas import TABLE_SCHEMAS
 
 
 def stream_table(spark: SparkSession, directory: str, name: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the parquet files of table ``name`` found in ``directory``.
 
     ``glob`` selects the files (default ``<name>.parquet`` or ``<name>*.parquet``
     for a folder of arriving files); new files are picked up as they land.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = (spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}*.parquet")
+              .option("maxFilesPerTrigger", int(max_files_per_trigger)))
     return reader.parquet(directory)

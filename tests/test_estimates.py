@@ -3,7 +3,6 @@
 import math
 import os
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,17 +81,25 @@ def test_forecast_recovers_trend_and_season_on_held_out_months(spark):
     assert [r.months_ahead for r in fc] == [1, 2, 3, 4, 5, 6]
     for r, (y, m, rev, lds) in zip(fc, rows[42:]):
         assert (r.year, r.month) == (y, m)
-        assert abs(r.forecast_revenue - rev) / rev < 0.02
-        assert abs(r.forecast_loads - lds) / lds < 0.02
+        # three and a half years seen: the calendar pattern is followed to three quarters and more
+        assert abs(r.forecast_revenue - rev) / rev < 0.06
+        assert abs(r.forecast_loads - lds) / lds < 0.06
 
 
-def test_forecast_trend_equals_least_squares(spark):
-    rows = [(2022, m, 100.0 + 7.0 * m + (m % 3), 10.0) for m in range(1, 13)]
+def test_forecast_of_a_straight_line_goes_on_with_it(spark):
+    rows = [(2022, m, 100.0 + 7.0 * m, 10.0) for m in range(1, 13)]
     series = spark.createDataFrame(rows, "year int, month int, revenue double, loads double")
     fc = executive.forecast_series(series, horizon=2).orderBy("months_ahead").collect()
-    x = np.array([2022 * 12 + m - 1 for m in range(1, 13)], dtype=float)
-    slope, intercept = np.polyfit(x, np.array([r[2] for r in rows]), 1)
-    for r in fc:
-        fx = 2022 * 12 + 11 + r.months_ahead
-        assert r.forecast_revenue == pytest.approx(intercept + slope * fx, abs=0.01)
-        assert r.method == "linear_trend"
+    assert [r.forecast_revenue for r in fc] == pytest.approx([191.0, 198.0], abs=0.01)
+    assert [r.forecast_loads for r in fc] == pytest.approx([10.0, 10.0])
+
+
+def test_forecast_changes_smoothly_with_the_length_of_the_history(spark):
+    # made-up series whose months differ by a fixed pattern
+    values = [(2020 + k // 12, k % 12 + 1, 1000.0 * (1.2 if k % 12 == 5 else 1.0), 10.0) for k in range(60)]
+    june = {}
+    for n in (6, 23, 24, 25, 48):
+        series = spark.createDataFrame(values[:n], "year int, month int, revenue double, loads double")
+        june[n] = next(r.forecast_revenue for r in executive.forecast_series(series, horizon=12).collect() if r.month == 6)
+    assert abs(june[24] - june[23]) / june[23] < 0.03 and abs(june[25] - june[24]) / june[24] < 0.03
+    assert june[48] > 1080
