@@ -27,6 +27,8 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Turn numbers, and characters, after which a very long conversation goes on in another row.
 PIECE_TURNS = 1 << 12
 PIECE_CHARS = 1 << 22
+#: Characters of text that are handed on at a time.
+BATCH_CHARS = 1 << 20
 
 FORMATTED = ("conv_id long, block long, piece int, text string, ids array<int>, starts array<int>, ends array<int>, "
              "loss array<boolean>")
@@ -89,11 +91,27 @@ def chat_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _together(rows: Iterator[dict], chars: int = BATCH_CHARS) -> Iterator[pd.DataFrame]:
+    """Frames of rows that end once their texts have ``chars`` characters."""
+    batch, n = [], 0
+    for row in rows:
+        batch.append(row)
+        n += len(row["text"])
+        if n >= chars:
+            yield pd.DataFrame(batch)
+            batch, n = [], 0
+    if batch:
+        yield pd.DataFrame(batch)
+
+
 def _formatter(path: str, piece_chars: int):
     def format_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _together(formatted(batches))
+
+    def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         tokenizer = chat_tokenizer(path)
 
-        def row(key, piece, turns) -> pd.DataFrame:
+        def row(key, piece, turns) -> dict:
             text, spans = render(turns)
             got = tokenizer.encode(text, add_special_tokens=False)
             starts, ends = np.array(got.offsets, np.int64).reshape(-1, 2).T
@@ -107,10 +125,10 @@ def _formatter(path: str, piece_chars: int):
                 turns.append((r.role or "", r.text or ""))
                 chars += len(r.text or "")
                 if chars >= piece_chars:
-                    yield pd.DataFrame([row(key, piece, turns)])
+                    yield row(key, piece, turns)
                     piece, turns, chars = piece + 1, [], 0
             if turns:
-                yield pd.DataFrame([row(key, piece, turns)])
+                yield row(key, piece, turns)
 
     return format_rows
 
