@@ -1,7 +1,7 @@
-"""One entry point per report: ``job(spark, data_dir) -> DataFrame``.
+"""One entry point per report: ``job(spark, data_dir, **parameters) -> DataFrame``.
 
-``data_dir`` holds the ten tables as ``<name>.parquet``. Parameterised reports
-run here with their documented defaults; reports that write tables put them in
+``data_dir`` holds the ten tables as ``<name>.parquet``. Parameters have
+defaults; reports that write tables put them in
 a new folder under :func:`haulkpi.operators.output_root` and return what they
 wrote. ``python -m haulkpi`` runs any of them from the command line.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.operators import fresh_path, output_root
-from haulkpi.plans import customers, drivers, executive, fleet, materialize, quality, routes, star
+from haulkpi.plans import customers, drivers, executive, fleet, loads, materialize, quality, routes, star
 from haulkpi.sources import TABLE_SCHEMAS, Tables
 from haulkpi.sources.load import load_raw_tables as _load_raw_tables
 from haulkpi.streaming import buckets
@@ -41,34 +41,38 @@ def idle_truck_diagnostic(spark, data_dir): return fleet.idle_truck_diagnostic(_
 def truck_lifetime_profile(spark, data_dir): return fleet.truck_lifetime_profile(_t(spark, data_dir))
 def fleet_monthly(spark, data_dir): return fleet.fleet_monthly(_t(spark, data_dir))
 def fleet_risk_score(spark, data_dir): return fleet.fleet_risk_score(_t(spark, data_dir))
-def top_risky_trucks(spark, data_dir): return fleet.top_risky_trucks(_t(spark, data_dir), k=20)
+def top_risky_trucks(spark, data_dir, k=20): return fleet.top_risky_trucks(_t(spark, data_dir), k)
 def active_idle_trucks(spark, data_dir): return fleet.active_idle_trucks(_t(spark, data_dir))
 def fleet_utilization(spark, data_dir): return fleet.fleet_utilization(_t(spark, data_dir))
 def maintenance_cost_per_truck(spark, data_dir): return fleet.maintenance_cost_per_truck(_t(spark, data_dir))
-def low_activity_trucks(spark, data_dir): return fleet.low_activity_trucks(_t(spark, data_dir), threshold=5)
+def low_activity_trucks(spark, data_dir, threshold=5):
+    return fleet.low_activity_trucks(_t(spark, data_dir), threshold)
 def truck_fuel_efficiency(spark, data_dir): return fleet.truck_fuel_efficiency(_t(spark, data_dir))
 def truck_maintenance_burden(spark, data_dir): return fleet.truck_maintenance_burden(_t(spark, data_dir))
 def truck_incident_exposure(spark, data_dir): return fleet.truck_incident_exposure(_t(spark, data_dir))
 def approx_active_entities_monthly(spark, data_dir):
     return fleet.approx_active_entities_monthly(_t(spark, data_dir))
+def active_idle_trucks_as_written(spark, data_dir):
+    return fleet.active_idle_trucks_as_written(_t(spark, data_dir))
+def truck_monthly_ranking(spark, data_dir): return fleet.truck_monthly_ranking(_t(spark, data_dir))
+def maintenance_due_list(spark, data_dir): return fleet.maintenance_due_list(_t(spark, data_dir))
 def underutilized_trucks(spark, data_dir): return fleet.underutilized_trucks(_t(spark, data_dir))
 
 
-def truck_age_vs_maintenance(spark, data_dir):
+def truck_age_vs_maintenance(spark, data_dir, as_of=None):
     t = _t(spark, data_dir)
-    return fleet.truck_age_vs_maintenance(t, as_of=_latest_business_date(t))
+    return fleet.truck_age_vs_maintenance(t, as_of=as_of or _latest_business_date(t))
 
 
-def age_cost_association(spark, data_dir):
+def age_cost_association(spark, data_dir, as_of=None):
     t = _t(spark, data_dir)
-    return fleet.age_cost_association(t, as_of=_latest_business_date(t))
+    return fleet.age_cost_association(t, as_of=as_of or _latest_business_date(t))
 
 
-def fleet_monthly_slice(spark, data_dir):
-    """The first half of the latest dispatch year, all trucks."""
+def fleet_monthly_slice(spark, data_dir, year=None, month_from=1, month_to=6, truck_ids=None):
+    """Unless told otherwise, the first half of the latest dispatch year and all trucks."""
     t = _t(spark, data_dir)
-    year = int(_latest_business_date(t)[:4])
-    return fleet.fleet_monthly_slice(t, year=year, month_from=1, month_to=6)
+    return fleet.fleet_monthly_slice(t, year or int(_latest_business_date(t)[:4]), month_from, month_to, truck_ids)
 
 
 # -- drivers -------------------------------------------------------------------------
@@ -92,6 +96,20 @@ def driver_scorecard(spark, data_dir): return drivers.driver_scorecard(_t(spark,
 def driver_monthly_ranking(spark, data_dir): return drivers.driver_monthly_ranking(_t(spark, data_dir))
 
 
+def _stored_fact(spark, data_dir, name) -> DataFrame:
+    """The fact stored in the folder that ``spark.haulkpi.facts.dir`` names; unset: stored anew."""
+    t, facts = _t(spark, data_dir), spark.conf.get("spark.haulkpi.facts.dir", None)
+    if not facts:
+        facts = fresh_path(output_root(spark), "monthly_facts")
+        materialize.materialize_monthly_facts(t, facts)
+    return materialize.stored_fact(t, facts, name)
+
+
+def driver_period_report(spark, data_dir, year=None, month_from=1, month_to=12, driver_ids=None):
+    return drivers.driver_period_report(_stored_fact(spark, data_dir, "driver_monthly"), year, month_from, month_to,
+                                        driver_ids)
+
+
 # -- executive ---------------------------------------------------------------------------
 def exec_kpi_summary(spark, data_dir): return executive.exec_kpi_summary(_t(spark, data_dir))
 def exec_monthly_trend(spark, data_dir): return executive.exec_monthly_trend(_t(spark, data_dir))
@@ -103,15 +121,19 @@ def monthly_on_time_trend(spark, data_dir): return executive.monthly_on_time_tre
 def yearly_revenue_vs_cost(spark, data_dir): return executive.yearly_revenue_vs_cost(_t(spark, data_dir))
 def revenue_growth(spark, data_dir): return executive.revenue_growth(_t(spark, data_dir))
 def cost_revenue_ratio_trend(spark, data_dir): return executive.cost_revenue_ratio_trend(_t(spark, data_dir))
+def exec_yearly_comparison(spark, data_dir, month_from=1, month_to=12):
+    return executive.exec_yearly_comparison(_stored_fact(spark, data_dir, "exec_monthly_trend"), month_from, month_to)
 def claims_by_severity(spark, data_dir): return executive.claims_by_severity(_t(spark, data_dir))
-def kpi_alerts(spark, data_dir): return executive.kpi_alerts(_t(spark, data_dir))
+def kpi_alerts(spark, data_dir, on_time_target=85.0, margin_floor=15.0, margin_ceiling=25.0):
+    return executive.kpi_alerts(_t(spark, data_dir), on_time_target, margin_floor, margin_ceiling)
 def trend_quality_check(spark, data_dir): return executive.trend_quality_check(_t(spark, data_dir))
 def monthly_kpi_anomalies(spark, data_dir): return executive.monthly_kpi_anomalies(_t(spark, data_dir))
-def revenue_forecast(spark, data_dir): return executive.revenue_forecast(_t(spark, data_dir), horizon=6)
+def revenue_forecast(spark, data_dir, horizon=6):
+    return executive.revenue_forecast(_t(spark, data_dir), horizon=horizon)
 
 
 # -- customers and routes ----------------------------------------------------------------
-def top_customers(spark, data_dir): return customers.top_customers(_t(spark, data_dir), k=10)
+def top_customers(spark, data_dir, k=10): return customers.top_customers(_t(spark, data_dir), k)
 def customer_revenue_share(spark, data_dir): return customers.customer_revenue_share(_t(spark, data_dir))
 def revenue_realization(spark, data_dir): return customers.revenue_realization(_t(spark, data_dir))
 def booking_mix(spark, data_dir): return customers.booking_mix(_t(spark, data_dir))
@@ -123,6 +145,11 @@ def customer_monthly_ranking(spark, data_dir): return customers.customer_monthly
 def customer_segment_summary(spark, data_dir): return customers.customer_segment_summary(_t(spark, data_dir))
 def revenue_percentiles_by_booking_type(spark, data_dir):
     return customers.revenue_percentiles_by_booking_type(_t(spark, data_dir))
+def customer_dashboard_kpis(spark, data_dir): return customers.customer_dashboard_kpis(_t(spark, data_dir))
+def customer_route_profitability(spark, data_dir): return loads.customer_route_profitability(_t(spark, data_dir))
+def load_lifecycle(spark, data_dir): return loads.load_lifecycle(_t(spark, data_dir))
+def problem_route_diagnosis(spark, data_dir, on_time_target=85.0):
+    return routes.problem_route_diagnosis(_t(spark, data_dir), on_time_target)
 def route_summary(spark, data_dir): return routes.route_summary(_t(spark, data_dir))
 def route_summary_dedup(spark, data_dir): return routes.route_summary_dedup(_t(spark, data_dir))
 def route_revenue_concentration(spark, data_dir):

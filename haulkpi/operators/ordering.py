@@ -23,7 +23,7 @@ and would make the offsets grow with it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -148,6 +148,34 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], *,
     return joined.select(*out)
 
 
+def rank_measures(df: DataFrame, key: str, measures: Mapping[str, Column], *, group_by: Sequence[str] = (),
+                  score: Callable[[Column, Column], Column] = lambda rank, rows: rank) -> DataFrame:
+    """Rank the rows of ``df`` by several measures at once, with a single ordered pass.
+
+    ``measures`` maps each new column to the value it ranks, highest first; equal values share
+    a competition rank (1, 1, 3) and a row without the value gets null. ``key`` is unique within
+    ``group_by``. ``score`` turns (rank, ranked rows of the group) into the int to report.
+
+    Each row is repeated once per measure, so all rankings share one range shuffle; the rows
+    are then put together again by their key.
+    """
+    keys = [*group_by, key]
+    values = F.array(*[F.struct(F.lit(name).alias("name"), value.cast("double").alias("value"))
+                       for name, value in measures.items()])
+    rest = [c for c in df.columns if c not in keys]
+    rows = df.select(*keys, F.struct(F.lit(True), *rest).alias("_rest"), F.explode(values).alias("_m")).select(
+        *keys, "_rest", F.col("_m.name").alias("_name"), F.col("_m.value").isNotNull().alias("_ranked"),
+        F.coalesce("_m.value", F.lit(0.0)).alias("_value"))
+    ranked = ordered_rank(rows, [F.col("_value").desc(), F.col(key).asc()],
+                          group_by=["_name", "_ranked", *group_by], rank_by="_value", position_col=None,
+                          rank_col="_rank", group_rows_col="_rows")
+    result = score(F.col("_rank"), F.col("_rows")).cast("int")
+    wide = ranked.groupBy(*keys).agg(
+        F.first("_rest").alias("_rest"),
+        *[F.max(F.when((F.col("_name") == name) & F.col("_ranked"), result)).alias(name) for name in measures])
+    return wide.select(*keys, *[F.col("_rest").getField(c).alias(c) for c in rest], *measures)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int,
           position_col: str = "rank_position") -> DataFrame:
     """The first ``k`` rows in ``order`` numbered 1..k.

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.functions import (
-    count_rows, count_when, is_delivery, late, month_of, percent, ratio, rounded, year_of,
+    count_rows, count_when, is_delivery, late, month_of, on_time, percent, ratio, rounded, year_of,
 )
-from haulkpi.operators import materialize, ordered_rank, top_k, with_totals
+from haulkpi.operators import materialize, ordered_rank, stack_aggregate, top_k, with_totals
 from haulkpi.plans.sqltext import r, ym
 from haulkpi.sources import Tables
 
@@ -183,6 +183,61 @@ WHERE rv.customer_revenue >= cut.v AND lc.lt * 100.0 / lc.n > co.company_late_pc
 """
 
 
+def customer_dashboard_kpis(t: Tables) -> DataFrame:
+    """Headline figures of the customer dashboard over the whole period (one row).
+
+    High-value customers reach the revenue cut of :func:`high_value_low_service`, low-service
+    ones have a worse late rate than the company, and those at risk are both. Loads,
+    deliveries and the customer list are reduced to one row per customer first, which is stored
+    once for the cut, the company's rates and the counts.
+    """
+    bought = t.loads.groupBy("customer_id").agg(count_rows().alias("_loads"), F.sum("revenue").alias("_revenue"))
+    served = _customer_deliveries(t).groupBy("customer_id").agg(
+        count_rows().alias("_deliveries"), count_when(on_time()).alias("_on_time"), count_when(late()).alias("_late"))
+    listed = t.customers.select("customer_id", F.col("customer_id").isNotNull().alias("_listed"),
+                                F.col("annual_revenue_potential").alias("_potential"))
+    per = materialize(stack_aggregate([bought, served, listed], ["customer_id"], [
+        F.coalesce(F.max("_listed"), F.lit(False)).alias("_listed"),
+        *[F.sum(c).alias(c) for c in ("_loads", "_revenue", "_potential", "_deliveries", "_on_time", "_late")]]))
+    buyer = F.col("customer_id").isNotNull() & (F.col("_loads") > 0)
+    ranked = ordered_rank(per.filter(buyer).select("customer_id", F.coalesce("_revenue", F.lit(0.0)).alias("_value")),
+                          [F.col("_value").asc(), F.col("customer_id").asc()], position_col="_pos", group_rows_col="_n")
+    cut = ranked.filter(F.col("_pos") == F.floor((F.col("_n") * 3 + 3) / 4)).select(F.col("_value").alias("_cut"))
+    company = per.agg(percent(F.sum("_late"), F.sum("_deliveries"), None).alias("late_pct"))
+    high = buyer & (F.coalesce("_revenue", F.lit(0.0)) >= F.col("_cut"))
+    low = F.col("customer_id").isNotNull() & (percent("_late", "_deliveries", None) > F.col("late_pct"))
+    total, active = F.sum("_revenue"), count_when(buyer)
+    return with_totals(with_totals(per, cut), company).agg(
+        active.alias("active_customers"), total.alias("total_revenue"),
+        ratio(total, active).alias("avg_revenue_per_customer"),
+        percent(F.sum(F.when(F.col("_listed"), F.col("_revenue"))), F.sum("_potential"), None)
+        .alias("revenue_realization_pct"),
+        percent(F.sum("_on_time"), F.sum("_deliveries"), None).alias("on_time_pct"),
+        percent(F.sum("_late"), F.sum("_deliveries"), None).alias("late_pct"),
+        count_when(high).alias("high_value_customers"), count_when(low).alias("low_service_customers"),
+        count_when(high & low).alias("at_risk_customers"))
+
+
+CUSTOMER_DASHBOARD_KPIS_SQL = """
+WITH rv AS (SELECT customer_id, coalesce(sum(revenue), 0) AS v FROM loads WHERE customer_id IS NOT NULL GROUP BY customer_id),
+     cut AS (SELECT quantile_disc(v, 0.75) AS c FROM rv),
+     d AS (SELECT l.customer_id, e.actual_datetime <= e.scheduled_datetime AS ot, e.actual_datetime > e.scheduled_datetime AS lt
+           FROM delivery_events e JOIN loads l ON l.load_id = e.load_id WHERE e.event_type = 'Delivery'),
+     co AS (SELECT 100.0 * count(*) FILTER (WHERE ot) / nullif(count(*), 0) AS o,
+              100.0 * count(*) FILTER (WHERE lt) / nullif(count(*), 0) AS p FROM d),
+     lo AS (SELECT customer_id FROM d WHERE customer_id IS NOT NULL GROUP BY customer_id
+            HAVING 100.0 * count(*) FILTER (WHERE lt) / count(*) > (SELECT p FROM co)),
+     hi AS (SELECT customer_id FROM rv, cut WHERE v >= c)
+SELECT (SELECT count(*) FROM rv) AS active_customers, (SELECT sum(revenue) FROM loads) AS total_revenue,
+  (SELECT sum(revenue) FROM loads) / (SELECT nullif(count(*), 0) FROM rv) AS avg_revenue_per_customer,
+  100 * (SELECT sum(revenue) FROM loads WHERE customer_id IN (SELECT customer_id FROM customers))
+    / (SELECT nullif(sum(annual_revenue_potential), 0) FROM customers) AS revenue_realization_pct,
+  (SELECT o FROM co) AS on_time_pct, (SELECT p FROM co) AS late_pct,
+  (SELECT count(*) FROM hi) AS high_value_customers, (SELECT count(*) FROM lo) AS low_service_customers,
+  (SELECT count(*) FROM hi JOIN lo ON lo.customer_id = hi.customer_id) AS at_risk_customers
+"""
+
+
 def _pareto(per_entity: DataFrame, key: str, value: str) -> DataFrame:
     ranked = ordered_rank(per_entity, [F.col(value).desc(), F.col(key).asc()], sum_col=value,
                           position_col="rank_position", running_col="cumulative_revenue",

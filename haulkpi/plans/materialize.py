@@ -69,6 +69,13 @@ def read_fact(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame
     return stored.join(live, cond, "left_semi")
 
 
+def stored_fact(t: Tables, facts_dir: str, name: str) -> DataFrame:
+    """One of the three facts as :func:`materialize_monthly_facts` left it under ``facts_dir``."""
+    build = {"fleet_monthly": fleet.fleet_monthly, "driver_monthly": drivers.driver_monthly,
+             "exec_monthly_trend": executive.exec_monthly_trend}[name]
+    return read_fact(t.spark, facts_dir, name, build(t).schema)
+
+
 def _count_months(facts: Mapping[str, DataFrame]) -> DataFrame:
     """(fact_name, year, month, row_count) for each month present in each fact."""
     manifest = None

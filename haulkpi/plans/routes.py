@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from haulkpi.functions import (
     count_rows, count_when, is_delivery, late, minutes_between, on_time, percent, ratio, rounded,
 )
+from haulkpi.operators import materialize
 from haulkpi.plans.customers import _pareto, _pareto_sql
+from haulkpi.plans.drivers import driver_on_time
 from haulkpi.plans.sqltext import r
 from haulkpi.sources import Tables
 
@@ -148,3 +150,49 @@ def delivery_delay_percentiles_by_route(t: Tables, accuracy: int = 10000) -> Dat
         F.percentile_approx("_delay", [0.5, 0.9, 0.99], int(accuracy)).alias("_p"))
     return agg.select("route_id", "deliveries", F.col("_p")[0].alias("p50_delay"),
                       F.col("_p")[1].alias("p90_delay"), F.col("_p")[2].alias("p99_delay"))
+
+
+def problem_route_diagnosis(t: Tables, on_time_target: float = 85.0) -> DataFrame:
+    """For every lane below the on-time target: its distance, speed, truck age and drivers.
+
+    Trips (each distinct row once) of these lanes are reduced to one row per lane, truck and
+    driver before the truck's age and the driver's own on-time rate are looked up. A trip that
+    lacks a value is left out of that mean only.
+    """
+    lanes = materialize(route_summary_dedup(t).filter(F.col("on_time_pct") < float(on_time_target))
+                        .select("route_id", "deliveries", "on_time_pct"))
+    loads = t.loads.select("load_id", "route_id").join(lanes.select("route_id"), "route_id", "left_semi")
+    timed = F.col("actual_distance_miles").isNotNull() & F.col("actual_duration_hours").isNotNull()
+    trips = t.trips.distinct().join(loads, "load_id", "inner").groupBy("route_id", "truck_id", "driver_id").agg(
+        count_rows().alias("_trips"), F.count("dispatch_date").alias("_dated"), F.sum(F.year("dispatch_date")).alias("_years"),
+        F.sum(F.when(timed, F.col("actual_distance_miles"))).alias("_miles"),
+        F.sum(F.when(timed, F.col("actual_duration_hours"))).alias("_hours"))
+    trucks = t.trucks.select("truck_id", F.year("acquisition_date").alias("_bought"))
+    rates = driver_on_time(t).select("driver_id", percent("on_time_deliveries", "total_deliveries", None).alias("_rate"))
+    bought, rate = F.col("_bought"), F.col("_rate")
+    suspects = trips.join(trucks, "truck_id", "left").join(rates, "driver_id", "left").groupBy("route_id").agg(
+        ratio(F.sum("_miles"), F.sum("_hours")).alias("avg_speed_mph"),
+        ratio(F.sum(F.col("_years") - F.col("_dated") * bought), F.sum(F.when(bought.isNotNull(), F.col("_dated"))))
+        .alias("avg_truck_age"),
+        ratio(F.sum(rate * F.col("_trips")), F.sum(F.when(rate.isNotNull(), F.col("_trips"))))
+        .alias("avg_driver_on_time_pct"))
+    distance = t.routes.select("route_id", "typical_distance_miles")
+    return lanes.join(distance, "route_id", "left").join(suspects, "route_id", "left").select(
+        "route_id", "deliveries", "on_time_pct", "typical_distance_miles", "avg_speed_mph", "avg_truck_age",
+        "avg_driver_on_time_pct")
+
+
+PROBLEM_ROUTE_DIAGNOSIS_SQL = f"""
+WITH s AS ({ROUTE_SUMMARY_DEDUP_SQL}),
+     o AS (SELECT t.driver_id, 100.0 * count(*) FILTER (WHERE e.actual_datetime <= e.scheduled_datetime) / count(*) AS rate
+           FROM delivery_events e JOIN trips t ON t.load_id = e.load_id WHERE e.event_type = 'Delivery' GROUP BY t.driver_id),
+     x AS (SELECT l.route_id,
+             sum(CASE WHEN actual_duration_hours IS NOT NULL THEN actual_distance_miles END)
+               / nullif(sum(CASE WHEN actual_distance_miles IS NOT NULL THEN actual_duration_hours END), 0) AS speed,
+             avg(year(t.dispatch_date) - year(k.acquisition_date)) AS age, avg(o.rate) AS rate
+           FROM (SELECT DISTINCT * FROM trips) t JOIN loads l ON l.load_id = t.load_id
+           LEFT JOIN trucks k ON k.truck_id = t.truck_id LEFT JOIN o ON o.driver_id = t.driver_id GROUP BY l.route_id)
+SELECT s.route_id, s.deliveries, s.on_time_pct, r.typical_distance_miles, x.speed AS avg_speed_mph,
+  x.age AS avg_truck_age, x.rate AS avg_driver_on_time_pct
+FROM s JOIN routes r ON r.route_id = s.route_id LEFT JOIN x ON x.route_id = s.route_id WHERE s.on_time_pct < 85
+"""

@@ -10,11 +10,17 @@ from decimal import Decimal
 
 import pytest
 
-from haulkpi.plans import customers, drivers, executive, fleet, routes
+from haulkpi.plans import customers, drivers, executive, fleet, loads, routes
 from tests.small_company import small_company
 
 D = Decimal
 YEAR_END = "2024-12-31"
+
+
+def day(month, day, hour=0):
+    return dt.datetime(2024, month, day, hour)
+
+
 CASES = {
     # company: profit is 1900 - 210 - 550
     "exec_kpi_summary": (executive.exec_kpi_summary, [
@@ -84,6 +90,30 @@ CASES = {
     "route_revenue_per_mile": (routes.route_revenue_per_mile, [(1, 100.0, 2, 1400.0, 7.0), (2, 200.0, 1, 500.0, 2.5)]),
     "route_revenue_pareto": (routes.route_revenue_pareto, [
         (1, 1, 1400.0, 1400.0, pytest.approx(100 * 14 / 19)), (2, 2, 500.0, 1900.0, pytest.approx(100.0))]),
+    "customer_dashboard_kpis": (customers.customer_dashboard_kpis, [
+        (2, 1900.0, 950.0, pytest.approx(100 * 19 / 30), 50.0, 50.0, 1, 1, 0)]),
+    "problem_route_diagnosis": (routes.problem_route_diagnosis, [(2, 1, 0.0, 200.0, 100.0, 2.0, 0.0)]),
+    # every trip is its truck's only one of the month, so its load bears all of that month's costs
+    "customer_route_profitability": (loads.customer_route_profitability, [
+        (1, 1, 2, 1400.0, 150.0, 550.0, 700.0, 50.0), (2, 2, 1, 500.0, 60.0, 0.0, 440.0, 88.0)]),
+    "load_lifecycle": (loads.load_lifecycle, [
+        (1, 1, 1, day(1, 5), 1000.0, 1, 500.0, day(1, 6), 1, 1, 0, day(1, 7, 9), 30.0),
+        (2, 2, 2, day(1, 20), 500.0, 1, 1000.0, day(1, 21), 1, 1, 1, day(1, 23, 10), 0.0),
+        (3, 1, 1, day(2, 3), 400.0, 1, 200.0, day(2, 4), 0, 0, 0, None, 0.0)]),
+    "driver_period_report": (lambda t: drivers.driver_period_report(drivers.driver_monthly(t), 2024), [
+        (1, "Ann Lee", 2, 700.0, 1400.0, 1, 1, 1, 300.0, 100.0, 2.0, 50.0),
+        (2, "Bo ", 1, 1000.0, 500.0, 1, 0, 0, 0.0, 0.0, 0.5, 0.0)]),
+    "driver_period_report of one driver's month": (
+        lambda t: drivers.driver_period_report(drivers.driver_monthly(t), 2024, 2, 2, [1, 2]),
+        [(1, "Ann Lee", 1, 200.0, 400.0, 0, 0, 0, 0.0, None, 2.0, 0.0)]),
+    "exec_yearly_comparison": (lambda t: executive.exec_yearly_comparison(executive.exec_monthly_trend(t)), [
+        (2024, 3, 1900.0, 760.0, 50.0, 0.4, None, None, None)]),
+    "truck_monthly_ranking": (fleet.truck_monthly_ranking, [
+        (2024, 1, 1, 1, 5.0, 200.0, 1, 2, 1), (2024, 1, 2, 1, 8.0, 0.0, 1, 1, 2), (2024, 2, 1, 1, 4.0, 350.0, 1, 1, 1)]),
+    "maintenance_due_list": (fleet.maintenance_due_list, [
+        (1, "Active", day(2, 10), 0, 0.0, 200.0, 2), (2, "Active", None, 1, 1000.0, None, 1),
+        (3, "Active", None, 0, 0.0, None, 2)]),
+    "active_idle_trucks_as_written": (fleet.active_idle_trucks_as_written, [(4, 2, 2)]),
 }
 
 
@@ -96,3 +126,16 @@ def company(spark):
 def test_report_gives_the_worked_out_figures(company, name):
     report, expected = CASES[name]
     assert sorted(map(tuple, report(company).collect()), key=str) == expected
+
+
+def test_years_are_compared_with_the_calendar_year_before(spark):
+    # made up for the test: costs double while revenue grows by half; 2024 is missing
+    trend = spark.createDataFrame(
+        [(2022, 1, 1, 100.0, 10.0, 10.0, 1, 2), (2023, 1, 1, 150.0, 20.0, 20.0, 0, 0), (2025, 1, 1, 10.0, 1.0, 0.0, 1, 1),
+         (2023, 7, 9, 999.0, 9.0, 9.0, 9, 9), (None, None, 9, 999.0, 9.0, 9.0, 9, 9)],
+        "year int, month int, total_loads long, total_revenue double, total_fuel_cost double, "
+        "total_maintenance_cost double, on_time_deliveries long, total_deliveries long")
+    assert sorted(map(tuple, executive.exec_yearly_comparison(trend, 1, 6).collect())) == [
+        (2022, 1, 100.0, 20.0, 50.0, 0.2, None, None, None),
+        (2023, 1, 150.0, 40.0, None, pytest.approx(4 / 15), 50.0, 100.0, True),
+        (2025, 1, 10.0, 1.0, 100.0, 0.1, None, None, None)]
