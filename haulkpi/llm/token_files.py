@@ -14,6 +14,7 @@ lost executor leaves neither gaps nor repeats.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,14 +33,15 @@ BLOCK = 128
 PERCENTILE = 90
 #: Ids after which a chunk ends (with the document that reaches it).
 CHUNK_IDS = 1 << 18
-#: Different words whose ids a task remembers.
-REMEMBERED = 800_000
+#: Different words, and different runs of letters, whose ids a Python process remembers.
+REMEMBERED = 1_000_000
 #: Plain words encoded as one text.
-TOGETHER = 500
+TOGETHER = 100
 #: How the tokenizer marks the last token of a word.
 WORD_END = "</w>"
-#: Marks that are split off a word before it is looked up.
-MARKS = (".", ",", "!", "?", ":", ";")
+#: Symbols that are split off the end of a word before it is looked up. Not the apostrophe, which the
+#: tokenizer joins with letters behind it.
+MARKS = string.punctuation.replace("'", "")
 #: Characters of text that are split into words at a time.
 BATCH_CHARS = 1 << 21
 
@@ -117,8 +119,12 @@ def unpack_ids(packed: dict, first: int, last: int) -> np.ndarray:
     return out.reshape(-1)[first - a * BLOCK:last - a * BLOCK]
 
 
-def _plain(word: str) -> str:
-    return word.lower() if word.isascii() and word.isalpha() else word
+def _parts(word: str) -> tuple[str, str]:
+    """A word of letters in lower case and the marks behind it; other words stay whole."""
+    head = word.rstrip(MARKS)
+    if head and not head.isalpha():
+        return word, ""
+    return head.lower() if head.isascii() else head, word[len(head):]
 
 
 class WordEncoder:
@@ -133,15 +139,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered, self.known = remembered, {}
+        self.remembered, self.known, self.parts = remembered, {}, {"": b""}
         self.ends_word = np.array([self.tokenizer.id_to_token(i).endswith(WORD_END)
                                    for i in range(self.tokenizer.get_vocab_size())])
 
     def learn(self, words: set[str]) -> None:
-        """A plain word shares its ids with its lower-case form, and a mark behind a letter is a token of its own."""
-        parts = {w: (_plain(w[:-1]), w[-1]) if w[-1:] in MARKS and w[-2:-1].isalpha() else (_plain(w),)
-                 for w in words}
-        new = {p for both in parts.values() for p in both}.difference(self.known)
+        """Letters share their ids with their lower-case form, and marks behind them are tokens of their own."""
+        split = [(w, *_parts(w)) for w in words]
+        wanted = {head for _, head, _ in split}.union([marks for *_, marks in split])
+        new = wanted.difference(self.parts)
+        if len(self.parts) + len(new) > self.remembered:
+            self.parts, new = {"": b""}, wanted
         letters = [w for w in new if w.isalpha()]
         for at in range(0, len(letters), TOGETHER):
             together = letters[at:at + TOGETHER]
@@ -149,11 +157,11 @@ class WordEncoder:
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(together):  # else some letter became more than letters in lower case
                 raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.known.update((w, raw[a:b]) for w, a, b in zip(together, cuts, cuts[1:]))
-        rest = list(new.difference(self.known))
+                self.parts.update((w, raw[a:b]) for w, a, b in zip(together, cuts, cuts[1:]))
+        rest = list(new.difference(self.parts))
         got = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, got))
-        self.known.update((w, b"".join([self.known[p] for p in both])) for w, both in parts.items())
+        self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, got))
+        self.known.update((w, self.parts[head] + self.parts[marks]) for w, head, marks in split)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -162,7 +170,7 @@ class WordEncoder:
         if len(self.known) + len(new) > self.remembered:
             self.known, new = {}, set().union(*split)
         self.learn(new)
-        return [b"".join([self.known[w] for w in words]) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
