@@ -15,6 +15,7 @@ lost executor leaves neither gaps nor repeats.
 from __future__ import annotations
 
 import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -120,11 +121,15 @@ def unpack_ids(packed: dict, first: int, last: int) -> np.ndarray:
 
 
 def _parts(word: str) -> tuple[str, str]:
-    """A word of letters in lower case and the marks behind it; other words stay whole."""
+    """A word of letters in lower case and the marks behind it; other words stay whole.
+
+    So do words with a letter that the tokenizer takes apart into a letter and an accent,
+    as the accent would join the marks behind it.
+    """
     head = word.rstrip(MARKS)
-    if head and not head.isalpha():
-        return word, ""
-    return head.lower() if head.isascii() else head, word[len(head):]
+    if head.isascii():
+        return (head.lower(), word[len(head):]) if head.isalpha() or not head else (word, "")
+    return (head, word[len(head):]) if unicodedata.normalize("NFC", head).lower().isalpha() else (word, "")
 
 
 class WordEncoder:
