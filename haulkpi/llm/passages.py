@@ -9,14 +9,17 @@
 3. The matches of two documents are chained in order: each match looks up the best
    chain that ends before it in both texts, less a cost for the gap, in a Fenwick tree.
 4. Chains are aligned on the words around them: matches grow into blocks of equal
-   words, and blocks are joined while the passage stays similar enough.
+   words, more blocks are looked for past the changed words between and beyond them,
+   and a passage takes in as many blocks as it can while it stays similar enough.
 5. A document's overlapping passages are merged. Where they cover ``min_words`` words in
    a row, the text there occurred before, even if its parts come from different documents.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -118,12 +121,40 @@ def _chain_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc", "other", "chain", "here", "there"])
 
 
-def align(a: list[str], b: list[str], matches: list[tuple[int, int]], similarity: float) -> list[tuple]:
-    """Passages (start, end, start, end, similarity) that the chained matches grow into.
+def shingle_places(words: list[str]) -> dict[tuple, list[int]]:
+    """The places of each shingle, in order."""
+    places: dict[tuple, list[int]] = {}
+    for i, shingle in enumerate(zip(*[words[j:] for j in range(SHINGLE)])):
+        places.setdefault(shingle, []).append(i)
+    return places
 
-    The similarity is that of the passages' sets of five-word shingles, counted on
-    the blocks of equal words.
+
+def blocks_onward(a: list[str], b: list[str], places: dict, x: int, y: int, x_end: int, y_end: int) -> list[tuple]:
+    """Blocks (word in a, word in b, length) of equal words from (x, y) on, always the nearest next.
+
+    A block holds a shingle at least; the words skipped in both texts tell how near it is.
     """
+    blocks = []
+    while True:
+        skipped, found = x_end - x + y_end - y, None
+        i = x
+        while i + SHINGLE <= x_end and i - x < skipped:
+            there = places.get(tuple(a[i:i + SHINGLE]), ())
+            j = bisect_left(there, y)
+            if j < len(there) and there[j] + SHINGLE <= y_end and i - x + there[j] - y < skipped:
+                skipped, found = i - x + there[j] - y, (i, there[j])
+            i += 1
+        if not found:
+            return blocks
+        (i, j), n = found, SHINGLE
+        while i + n < x_end and j + n < y_end and a[i + n] == b[j + n]:
+            n += 1
+        blocks.append((i, j, n))
+        x, y = i + n, j + n
+
+
+def equal_blocks(a: list[str], b: list[str], matches: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Blocks of equal words: those around the matches, those between them and those beyond both ends."""
     blocks: list[tuple[int, int, int]] = []
     for x, y in matches:
         floor_x, floor_y = (blocks[-1][0] + blocks[-1][2], blocks[-1][1] + blocks[-1][2]) if blocks else (0, 0)
@@ -138,26 +169,71 @@ def align(a: list[str], b: list[str], matches: list[tuple[int, int]], similarity
             back += 1
         if end + back:
             blocks.append((x - back, y - back, end + back))
-    passages: list[list] = []
+    if not blocks:
+        return []
+    x, y, _ = blocks[0]
+    before_a, before_b = a[:x][::-1], b[:y][::-1]
+    before = blocks_onward(before_a, before_b, shingle_places(before_b), 0, 0, x, y)
+    places, filled = shingle_places(b), [(x - i - n, y - j - n, n) for i, j, n in reversed(before)]
+    for (x, y, n), (x_end, y_end, _) in zip(blocks, [*blocks[1:], (len(a), len(b), 0)]):
+        filled += [(x, y, n), *blocks_onward(a, b, places, x + n, y + n, x_end, y_end)]
+    return filled
+
+
+def align(a: list[str], b: list[str], matches: list[tuple[int, int]], similarity: float, min_words: int) -> list[tuple]:
+    """Passages (start, end, start, end, similarity) that the chained matches grow into.
+
+    The similarity is that of the passages' sets of five-word shingles, counted on
+    the blocks of equal words. A passage reaches from one block to another, as far
+    apart as the similarity allows. One that is too short takes in changed words at its
+    ends, if it is still similar enough with ``min_words`` words.
+    """
+    blocks = equal_blocks(a, b, matches)
+    # Blocks i to j are similar enough where shared >= similarity * (shingles of both - shared), or closes[j] >= opens[i].
+    opens, closes, shared = [], [], [0]
     for x, y, n in blocks:
-        common = max(0, n - SHINGLE + 1)
-        if passages:
-            a0, _, b0, _, shared = passages[-1]
-            both = (x + n - a0 - SHINGLE + 1) + (y + n - b0 - SHINGLE + 1)
-            if shared + common >= similarity * (both - shared - common):
-                passages[-1] = [a0, x + n, b0, y + n, shared + common]
-                continue
-        passages.append([x, x + n, y, y + n, common])
-    return [(a0, a1, b0, b1, c / max(1, a1 - a0 + b1 - b0 - 2 * SHINGLE + 2 - c)) for a0, a1, b0, b1, c in passages]
-
-
-def _passage_rows(similarity: float):
+        opens.append((1 + similarity) * shared[-1] - similarity * (x + y))
+        shared.append(shared[-1] + max(0, n - SHINGLE + 1))
+        closes.append((1 + similarity) * shared[-1] - similarity * (x + y + 2 * (n - SHINGLE + 1)))
+    best_close = list(accumulate(reversed(closes), max))[::-1]
+    passages, least, j = [], float("inf"), -1
+    for i, (a0, b0, _) in enumerate(blocks):
+        if opens[i] >= least:  # an earlier block begins a longer passage
+            continue
+        least, last = opens[i], j
+        while j + 1 < len(blocks) and best_close[j + 1] >= least - 1e-9:
+            j += 1
+        if j == last or j < i:
+            continue
+        a1, b1, common = blocks[j][0] + blocks[j][2], blocks[j][1] + blocks[j][2], shared[j + 1] - shared[i]
+        if a1 - a0 < min_words <= min(len(a), len(b)):
+            na, nb = min_words, max(min_words, b1 - b0)
+            if common >= similarity * (na + nb - 2 * SHINGLE + 2 - common) - 1e-9:
+                a0, b0 = min(a0, len(a) - na), min(b0, len(b) - nb)
+                a1, b1 = a0 + na, b0 + nb
+        passages.append((a0, a1, b0, b1, common / max(1, a1 - a0 + b1 - b0 - 2 * SHINGLE + 2 - common)))
+    return passages
+
+
+def reach(similarity: float) -> float:
+    """Words that a passage can go on beyond a chain, for each word of the chain.
+
+    Equal words there come in runs without a seed, each with a changed word before it,
+    and every such run takes from the similarity that the chain has to spare.
+    """
+    run = K + SPREAD - 2
+    lost = similarity * (run + 1 + SHINGLE) - (run - SHINGLE + 1)
+    return (run + 1) * (1 - similarity) / lost if lost > 0 else float("inf")
+
+
+def _passage_rows(similarity: float, min_words: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for r in batch.itertuples():
                 matches = list(zip((r.here - r.here_from).tolist(), (r.there - r.there_from).tolist()))
-                for a0, a1, b0, b1, s in align(r.here_words.split(" "), r.there_words.split(" "), matches, similarity):
+                for a0, a1, b0, b1, s in align(r.here_words.split(" "), r.there_words.split(" "), matches, similarity,
+                                               min_words):
                     found.append((r.doc, a0 + r.here_from, a1 + r.here_from, r.other, b0 + r.there_from,
                                   b1 + r.there_from, s))
             yield pd.DataFrame(found, columns=["doc", "start", "end", "other", "other_start", "other_end", "similarity"])
@@ -178,8 +254,10 @@ def _in_long_stretches(min_words: int):
         for batch in batches:
             kept = []
             for doc, passages in zip(batch["doc"], batch["passages"]):
-                stretch, end = [], -1
-                for p in [*sorted(passages, key=lambda p: (p["start"], p["end"])), None]:
+                stretch, end, ends = [], -1, {}
+                for p in [*sorted(passages, key=lambda p: (p["start"], -p["end"])), None]:
+                    if p is not None and p["end"] <= ends.get(p["other"], -1):
+                        continue  # two chains grew into one passage
                     if p is None or p["start"] >= end:
                         if stretch and end - stretch[0]["start"] >= min_words:
                             kept += [{"doc": doc, **dict(s)} for s in stretch]
@@ -187,6 +265,7 @@ def _in_long_stretches(min_words: int):
                     if p is not None:
                         stretch.append(p)
                         end = max(end, p["end"])
+                        ends[p["other"]] = p["end"]
             yield pd.DataFrame(kept, columns=["doc", "start", "end", "other", "other_start", "other_end", "similarity"])
 
     return rows
@@ -216,10 +295,12 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50, similarity: float
              .select("doc", "other", F.col("m.at").alias("here"), F.col("m.there").alias("there")))
     chained = pairs.mapInPandas(_chain_rows, "doc long, other long, chain int, here array<int>, there array<int>")
 
-    # Equal words beyond a chain's ends reach less than K + SPREAD words: else there would be another seed.
-    around = K + SPREAD
-    side = lambda id_, at: F.struct(F.col(id_).alias("id"), F.greatest(F.lit(0), F.get(at, F.lit(0)) - around).alias("from"),
-                                    (F.element_at(at, -1) + K + around).alias("to"), F.lit(at).alias("side"))
+    # Equal words next to a chain's ends reach less than K + SPREAD words: else there would be another seed.
+    first, last = (lambda at: F.get(at, F.lit(0))), (lambda at: F.element_at(at, -1))
+    length = F.greatest(last("here") - first("here"), last("there") - first("there")) + K + 2 * SPREAD
+    around = F.least(F.ceil(length * F.lit(reach(similarity))) + K + SPREAD, F.lit(1 << 30)).cast("int")
+    side = lambda id_, at: F.struct(F.col(id_).alias("id"), F.greatest(F.lit(0), first(at) - around).alias("from"),
+                                    (last(at) + K + around).alias("to"), F.lit(at).alias("side"))
     wanted = chained.withColumn("s", F.explode(F.array(side("doc", "here"), side("other", "there")))).select("*", "s.*")
     cut = (wanted.join(texts.withColumnRenamed("doc", "id"), "id")
            .withColumn("words", _words_between("text", "from", "to")))
@@ -228,7 +309,7 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50, similarity: float
         F.first("here").alias("here"), F.first("there").alias("there"),
         of("here", "from").alias("here_from"), of("there", "from").alias("there_from"),
         of("here", "words").alias("here_words"), of("there", "words").alias("there_words"))
-    aligned = sides.mapInPandas(_passage_rows(similarity), f"doc long, {PASSAGES}")
+    aligned = sides.mapInPandas(_passage_rows(similarity, min_words), f"doc long, {PASSAGES}")
     long = (aligned.groupBy("doc").agg(F.collect_list(F.struct(*aligned.columns[1:])).alias("passages"))
             .mapInPandas(_in_long_stretches(min_words), f"doc long, {PASSAGES}"))
     return long.toDF(id_col, "start_word", "end_word", f"other_{id_col}", "other_start_word", "other_end_word", "similarity")

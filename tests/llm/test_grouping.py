@@ -130,5 +130,26 @@ def test_passages_are_found_with_small_changes_and_clean_texts_left_alone(spark)
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_wherever_a_word_is_changed(spark):
+    texts, copies = [], {}
+    for n, words in enumerate((50, 60, 77, 100)):
+        shared = prose(910 + n, words).split()
+        texts.append((n, " ".join([*prose(920 + n, 90).split(), *shared, *prose(930 + n, 90).split()])))
+        for at in range(words):
+            copies[1000 * (n + 1) + at] = (n, words)
+            changed = [*shared[:at], "other", *shared[at + 1:]]
+            edges = prose(10_000 * (n + 1) + at, 160).split()
+            texts.append((1000 * (n + 1) + at, " ".join([*edges[:80], *changed, *edges[80:]])))
+    shared = prose(940, 95).split()  # two changes, with a short run of equal words between them
+    texts += [(8, prose(941, 70) + " " + " ".join(shared)), (9, " ".join([*shared[:46], "x", *shared[47:58], "y", *shared[59:]]))]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    rows = {(r.doc_id, r.other_doc_id): r for r in found if r.other_doc_id < 10}  # copies share parts with each other too
+    assert set(rows) == {(i, n) for i, (n, _) in copies.items()} | {(9, 8)}
+    for (i, _), r in rows.items():
+        start, end = (0, 95) if i == 9 else (80, 80 + copies[i][1])
+        assert abs(r.start_word - start) <= 5 and abs(r.end_word - end) <= 5 and r.similarity >= 0.8
+        assert r.end_word - r.start_word >= 50
+
+
 def test_chains_ascend_in_both_texts():
     assert passages.chains([(0, 50), (10, 10), (20, 20), (30, 30)]) == [[(10, 10), (20, 20), (30, 30)], [(0, 50)]]
