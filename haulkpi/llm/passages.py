@@ -4,9 +4,11 @@
    with the smallest hash is a seed. Two texts that share ``K + SPREAD - 1`` words in
    a row share a seed there. A passage of 50 words that agrees in 80 % of its
    five-word shingles has at most one changed word in 45, and so such a run.
-2. Each seed is joined with its earliest occurrence in another document. That gives
-   one match per seed at most, however many documents share it.
-3. The matches of two documents are chained in order: each match looks up the best
+2. A document is paired with the earliest one that holds the same seed, and with the
+   earliest that holds the same two seeds in a row: it may share a whole passage with a
+   later document than those that hold its parts. That gives a few pairs per seed at
+   most, however many documents share it.
+3. All seeds that a pair shares are matched and chained in order: each match looks up the best
    chain that ends before it in both texts, less a cost for the gap, in a Fenwick tree.
 4. Chains are aligned on the words around them: matches grow into blocks of equal
    words, more blocks are looked for past the changed words between and beyond them,
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.llm.common import BASE, lower_words, run_hashes, word_hashes
+from haulkpi.operators.storage import materialize
 
 K = 12
 SPREAD = 12
@@ -112,12 +115,44 @@ def chains(matches: list[tuple[int, int]], gap: int = GAP) -> list[list[tuple[in
     return found
 
 
+def next_seeds(seeds: np.ndarray) -> np.ndarray:
+    """One hash for each seed and the one behind it."""
+    return run_hashes(seeds.view(np.uint64), 2).view(np.int64)
+
+
+def _followed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [np.unique(next_seeds(np.asarray(s, np.int64))) for s in batch["seeds"]]
+        yield pd.DataFrame({"two": np.concatenate([np.zeros(0, np.int64), *found]),
+                            "doc": np.repeat(batch["doc"].to_numpy(), [len(f) for f in found])})
+
+
+def shared_matches(here: np.ndarray, here_at: np.ndarray, there: np.ndarray, there_at: np.ndarray) -> list[tuple[int, int]]:
+    """Matches (word here, word there) of the seeds that two documents share.
+
+    A seed that the other document repeats is matched with its first place there, and with
+    the first where the same seed comes next or came before.
+    """
+    here, there = np.asarray(here, np.int64), np.asarray(there, np.int64)
+    common = np.isin(here, there), np.isin(there, here)
+    here, here_at, there, there_at = here[common[0]], here_at[common[0]], there[common[1]], there_at[common[1]]
+    matches = set()
+    for a, b, steps in ((here, there, (0,)), (next_seeds(here), next_seeds(there), (0, 1))):
+        values, first = np.unique(b, return_index=True)
+        if len(values):
+            at = np.minimum(np.searchsorted(values, a), len(values) - 1)
+            i = np.flatnonzero(values[at] == a)
+            for step in steps:
+                matches.update(zip(here_at[i + step].tolist(), there_at[first[at[i]] + step].tolist()))
+    return sorted(matches)
+
+
 def _chain_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc, other, here, there in zip(batch["doc"], batch["other"], batch["here"], batch["there"]):
-            for i, chain in enumerate(chains(list(zip(here.tolist(), there.tolist())))):
-                rows.append((doc, other, i, [x for x, _ in chain], [y for _, y in chain]))
+        for r in batch.itertuples():
+            for i, chain in enumerate(chains(shared_matches(r.seeds, r.places, r.other_seeds, r.other_places))):
+                rows.append((r.doc, r.other, i, [x for x, _ in chain], [y for _, y in chain]))
         yield pd.DataFrame(rows, columns=["doc", "other", "chain", "here", "there"])
 
 
@@ -157,18 +192,28 @@ def equal_blocks(a: list[str], b: list[str], matches: list[tuple[int, int]]) ->
     """Blocks of equal words: those around the matches, those between them and those beyond both ends."""
     blocks: list[tuple[int, int, int]] = []
     for x, y in matches:
-        floor_x, floor_y = (blocks[-1][0] + blocks[-1][2], blocks[-1][1] + blocks[-1][2]) if blocks else (0, 0)
-        if blocks and x - y == blocks[-1][0] - blocks[-1][1] and x < floor_x:
+        if blocks and x - y == blocks[-1][0] - blocks[-1][1] and x < blocks[-1][0] + blocks[-1][2]:
             continue
-        x, y = (x + max(0, floor_x - x, floor_y - y), y + max(0, floor_x - x, floor_y - y))
-        end = 0
+        end = back = 0
         while x + end < len(a) and y + end < len(b) and a[x + end] == b[y + end]:
             end += 1
-        back = 0
-        while x - back > floor_x and y - back > floor_y and a[x - back - 1] == b[y - back - 1]:
+        while x > back and y > back and a[x - back - 1] == b[y - back - 1]:
             back += 1
-        if end + back:
-            blocks.append((x - back, y - back, end + back))
+        x, y, n = x - back, y - back, end + back
+        while blocks:  # where a word repeats, blocks can overlap: the longer one keeps the words
+            before_x, before_y, before_n = blocks[-1]
+            common = max(before_x + before_n - x, before_y + before_n - y)
+            if common <= 0:
+                break
+            if before_n >= n:
+                x, y, n = x + common, y + common, n - common
+                break
+            blocks.pop()
+            if before_n > common:
+                blocks.append((before_x, before_y, before_n - common))
+                break
+        if n > 0:
+            blocks.append((x, y, n))
     if not blocks:
         return []
     x, y, _ = blocks[0]
@@ -254,10 +299,12 @@ def _in_long_stretches(min_words: int):
         for batch in batches:
             kept = []
             for doc, passages in zip(batch["doc"], batch["passages"]):
-                stretch, end, ends = [], -1, {}
+                stretch, end, long_end, ends = [], -1, -1, {}
                 for p in [*sorted(passages, key=lambda p: (p["start"], -p["end"])), None]:
                     if p is not None and p["end"] <= ends.get(p["other"], -1):
                         continue  # two chains grew into one passage
+                    if p is not None and p["end"] <= long_end and p["end"] - p["start"] < min_words:
+                        continue  # a short part of a passage that has a row
                     if p is None or p["start"] >= end:
                         if stretch and end - stretch[0]["start"] >= min_words:
                             kept += [{"doc": doc, **dict(s)} for s in stretch]
@@ -266,11 +313,19 @@ def _in_long_stretches(min_words: int):
                         stretch.append(p)
                         end = max(end, p["end"])
                         ends[p["other"]] = p["end"]
+                        if p["end"] - p["start"] >= min_words:
+                            long_end = max(long_end, p["end"])
             yield pd.DataFrame(kept, columns=["doc", "start", "end", "other", "other_start", "other_end", "similarity"])
 
     return rows
 
 
+def _earliest(rows: DataFrame, key: str) -> DataFrame:
+    """(key, other): the smallest document of each key that several have."""
+    return (rows.groupBy(key).agg(F.min("doc").alias("other"), F.max("doc").alias("last"))
+            .filter("other != last").drop("last"))
+
+
 PASSAGES = "start int, end int, other long, other_start int, other_end int, similarity double"
 
 
@@ -279,7 +334,8 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50, similarity: float
     """(id, start_word, end_word, other_id, other_start_word, other_end_word, similarity).
 
     One row for each passage of a document that also stands in one with a smaller id,
-    as far as such passages cover ``min_words`` words in a row. Words are numbered from
+    as far as such passages cover ``min_words`` words in a row; shorter ones have a row
+    only where no long one holds them. Words are numbered from
     0, ends are exclusive, and letters A-Z are compared in lower case. Documents with no
     row repeat nothing. A copy has a row for the earliest of its group, not for every
     other copy. Repetition inside a document doesn't count, nor do rows that repeat an
@@ -287,13 +343,16 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50, similarity: float
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).dropna()
     found = texts.mapInPandas(_seed_rows, "seed long, doc long, at int")
-    earliest = (found.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-                .filter("first.doc != last").drop("last"))
-    matches = found.join(earliest, "seed").filter("doc != first.doc")
-    pairs = (matches.groupBy("doc", F.col("first.doc").alias("other"))
-             .agg(F.collect_list(F.struct("at", F.col("first.at").alias("there"))).alias("m"))
-             .select("doc", "other", F.col("m.at").alias("here"), F.col("m.there").alias("there")))
-    chained = pairs.mapInPandas(_chain_rows, "doc long, other long, chain int, here array<int>, there array<int>")
+    earliest = _earliest(found, "seed")
+    shared = materialize(found.join(earliest, "seed"))
+    lists = materialize(shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("s"))
+                        .select("doc", F.col("s.seed").alias("seeds"), F.col("s.at").alias("places")))
+    followed = lists.select("doc", "seeds").mapInPandas(_followed_rows, "two long, doc long")
+    pairs = (shared.select("doc", "other").union(followed.join(_earliest(followed, "two"), "two").select("doc", "other"))
+             .filter("doc != other").distinct())
+    others = lists.toDF("other", "other_seeds", "other_places")
+    chained = (pairs.join(lists, "doc").join(others, "other")
+               .mapInPandas(_chain_rows, "doc long, other long, chain int, here array<int>, there array<int>"))
 
     # Equal words next to a chain's ends reach less than K + SPREAD words: else there would be another seed.
     first, last = (lambda at: F.get(at, F.lit(0))), (lambda at: F.element_at(at, -1))

@@ -151,5 +151,21 @@ def test_passages_are_found_wherever_a_word_is_changed(spark):
         assert r.end_word - r.start_word >= 50
 
 
+def test_a_passage_is_found_whole_though_earlier_documents_hold_its_parts(spark):
+    shared, others = prose(950, 60).split(), prose(951, 60).split()
+    put = lambda seed, words: " ".join([*prose(seed, 80).split(), *words, *prose(seed + 50, 80).split()])
+    texts = [(1, put(960, shared[:30])), (2, put(961, shared)), (3, put(962, [*shared[:30], "other", *shared[31:]])),
+             (11, put(971, others[:30])), (12, put(972, others[30:])), (13, put(973, others)), (14, put(974, others))]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    whole = {(r.doc_id, r.other_doc_id) for r in found if r.start_word <= 80 and r.end_word >= 140}
+    assert whole == {(3, 2), (14, 13)}
+
+
+def test_the_longest_run_wins_where_words_repeat():
+    here, there = ["a"] * 40 + ["b"] * 40, ["a"] * 27 + ["b"] * 27 + ["c"] * 10
+    found = passages.align(here, there, [(0, 0), (30, 17), (40, 27)], 0.8, 50)
+    assert (13, 67, 0, 54, 1.0) in found
+
+
 def test_chains_ascend_in_both_texts():
     assert passages.chains([(0, 50), (10, 10), (20, 20), (30, 30)]) == [[(10, 10), (20, 20), (30, 30)], [(0, 50)]]
