@@ -131,6 +131,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: i
     """
     spark, docs = docs.sparkSession, docs.drop(result_col)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna()
+    items = items.distinct()  # equal rows would all fall into one block
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     marked = docs.withColumn(result_col, F.lit(None).cast(OVERLAP))
     for block in range(blocks):
