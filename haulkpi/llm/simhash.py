@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.llm.common import lower_words
+from haulkpi.llm.common import free_name, lower_words
 from haulkpi.llm.components import connected_components
 from haulkpi.operators.storage import materialize
 
@@ -149,11 +149,34 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 4, radius: int = 4,
             .select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a smaller id.
+def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id",
+                         text_col: str = "text", bucket: int = BUCKET) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Rows are told apart by id and text, so different texts under one id are judged each by
+    itself. Rows without an id come last in their group. Of rows that repeat both id and
+    text any one stays.
     """
-    gone = (simhash_groups(docs, id_col=id_col, **options)
-            .filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
-    return docs.join(gone, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    id_, hash_ = F.col(id_col).cast("long"), F.xxhash64(text_col)
+    rows = materialize(docs.select(id_.alias("_id"), hash_.alias("_hash"), fingerprint_column(F.col(text_col), shingle_words).alias("node")))
+    parts = connected_components(near_links(rows.select("node", F.col("node").alias("print")).distinct(), radius, bucket))
+    texts = (rows.groupBy("node", "_id", "_hash").count().join(parts, "node", "left")
+             .withColumn("group", F.coalesce("component", "node")))
+    order = F.struct(F.col("_id").isNull().alias("last"), "_id", "_hash")
+    firsts = texts.groupBy("group").agg(F.min(order).alias("first")).select(
+        F.col("first._id").alias("first_id"), F.col("first._hash").alias("first_hash"))
+    # By row and not by group, so that a large group is spread over many tasks.
+    is_first = F.col("_id").eqNullSafe(F.col("first_id")) & (F.col("_hash") == F.col("first_hash"))
+    judged = materialize(texts.join(firsts, is_first, "left")
+                         .select("_id", "_hash", "count", F.col("first_hash").isNotNull().alias("stays")))
+
+    key_id, key_hash = free_name(docs, "_id"), free_name(docs, "_hash")
+    judged = judged.withColumnsRenamed({"_id": key_id, "_hash": key_hash})
+    same = id_.eqNullSafe(F.col(key_id)) & (hash_ == F.col(key_hash))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Nearly all rows are the only ones with their id and text: they need no grouping.
+    once = docs.join(judged.filter("not stays or count > 1").select(key_id, key_hash), same, "left_anti")
+    repeated = judged.filter("stays and count > 1").select(key_id, key_hash)
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, same).dropDuplicates([key_id, key_hash]).select(*columns))

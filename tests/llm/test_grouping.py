@@ -94,6 +94,13 @@ def test_dropping_near_duplicates_keeps_one_of_each_group_and_all_columns(spark)
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_near_duplicates_judges_rows_that_repeat_an_id_by_their_text(spark):
+    x, y, z = prose(980, 90), prose(981, 90), prose(982, 90)
+    rows = [(3, x), (5, x), (5, y), (7, z), (7, z), (7, z), (None, y), (None, prose(983, 90)), (None, prose(983, 90))]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r) for r in kept) == Counter([(3, x), (5, y), (7, z), (None, prose(983, 90))])
+
+
 def test_targets_fill_up_small_sources_first():
     targets = mixing.fill_targets({"a": 100, "b": 1000, "c": 1000}, {"a": 3, "b": 1, "c": 2}, 1500, 2)
     assert targets == {"a": 200.0, "b": pytest.approx(1300 / 3), "c": pytest.approx(2600 / 3)}
