@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkpi.llm import decontaminate, line_dedup, line_quality, mixing, passages, sharding, simhash
+from haulkpi.llm import byte_bpe, decontaminate, line_dedup, line_quality, mixing, passages, sharding, simhash, whitening
 from haulkpi.llm import token_counts as counts
 from haulkpi.llm import token_files as files
 from haulkpi.llm.common import documents
@@ -87,3 +87,19 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document and whether it exceeds a context of 4096 tokens."""
     return counts.count_tokens(documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their 16 principal axes, each with variance 1."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return whitening.whiten(vectors, components=16, scale=64, offset=1_000_000)
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    ids = F.col("ids")
+    encoded = byte_bpe.encode_texts(documents(spark, data_dir), ranks).select(
+        "doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), ids)
+    return byte_bpe.decode_ids(encoded, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(ids, 256).alias("decoded_sha256"))
