@@ -95,9 +95,8 @@ def _stored_manifest(spark: SparkSession, out_dir: str, schemas: Mapping[str, ob
     return _count_months({n: _read_stored(spark, out_dir, n, schemas[n]) for n in FACT_NAMES})
 
 
-def _write_full(t: Tables, out_dir: str) -> DataFrame:
-    """Rewrite the three facts and the month table; return the month table's rows."""
-    facts = build_facts(t)
+def write_facts(t: Tables, out_dir: str, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace all three facts and the month table; return the month table's rows."""
     for name, df in facts.items():
         _write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "overwrite")
     _write_months(_stored_manifest(t.spark, out_dir, {n: df.schema for n, df in facts.items()}), out_dir,
@@ -113,7 +112,7 @@ def materialize_monthly_facts(t: Tables, out_dir: str) -> DataFrame:
     The same counts are stored as the month table ``_months`` beside the facts;
     a refresh keeps it current, with a zero for a month that lost all its rows.
     """
-    return _write_full(t, out_dir)
+    return write_facts(t, out_dir, build_facts(t))
 
 
 # -- refresh ----------------------------------------------------------------------------
@@ -206,6 +205,19 @@ def recompute_months(t: Tables, months: list[tuple]) -> dict[str, DataFrame]:
             "exec_monthly_trend": executive.exec_monthly_trend(by_month)}
 
 
+def replace_months(spark: SparkSession, out_dir: str, facts: Mapping[str, DataFrame], months: list[tuple]) -> None:
+    """Put the rows of ``facts`` in place of the stored ones for ``months``; other months stay as they are."""
+    # the rebuilt months are small: store them once, then write and count from the stored rows
+    facts = {name: materialize(df) for name, df in facts.items()}
+    for name, df in facts.items():
+        _write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "overwrite-dynamic")
+    zeros = spark.createDataFrame([(n, y, m, 0) for n in FACT_NAMES for y, m in months],
+                                  "fact_name string, year int, month int, row_count bigint")
+    counts = (_count_months(facts).unionByName(zeros)
+              .groupBy("fact_name", "year", "month").agg(F.sum("row_count").alias("row_count")))
+    _write_months(counts, out_dir, "overwrite-dynamic")
+
+
 def refresh_months(t: Tables, out_dir: str, changed: Mapping[str, DataFrame],
                    extra_months: Iterable[tuple] = ()) -> DataFrame:
     """Replace the partitions of the stored facts for the months the changes touch.
@@ -218,17 +230,9 @@ def refresh_months(t: Tables, out_dir: str, changed: Mapping[str, DataFrame],
     months = sorted(set(months) | set(tuple(m) for m in extra_months),
                     key=lambda p: (p[0] is None, p[0] or 0, p[1] or 0))
     if everything:
-        _write_full(t, out_dir)
+        write_facts(t, out_dir, build_facts(t))
     elif months:
-        # the rebuilt months are small: store them once, then write and count from the stored rows
-        facts = {name: materialize(df) for name, df in recompute_months(t, months).items()}
-        for name, df in facts.items():
-            _write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "overwrite-dynamic")
-        zeros = t.spark.createDataFrame([(n, y, m, 0) for n in FACT_NAMES for y, m in months],
-                                        "fact_name string, year int, month int, row_count bigint")
-        counts = (_count_months(facts).unionByName(zeros)
-                  .groupBy("fact_name", "year", "month").agg(F.sum("row_count").alias("row_count")))
-        _write_months(counts, out_dir, "overwrite-dynamic")
+        replace_months(t.spark, out_dir, recompute_months(t, months), months)
     schema = fleet.fleet_monthly(t).schema
     stored = read_fact(t.spark, out_dir, "fleet_monthly", schema)
     return stored.select("truck_id", "year", "month", "total_trips", "total_fuel_cost",
