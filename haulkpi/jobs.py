@@ -8,14 +8,17 @@ wrote. ``python -m haulkpi`` runs any of them from the command line.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.operators import fresh_path, output_root
-from haulkpi.plans import customers, drivers, executive, fleet, loads, materialize, quality, routes, star
-from haulkpi.sources import TABLE_SCHEMAS, Tables
+from haulkpi.plans import (
+    costs, customers, drivers, executive, fleet, loads, materialize, publish, quality, routes, star, summaries,
+)
+from haulkpi.sources import TABLE_SCHEMAS, Tables, catalog, codes
 from haulkpi.sources.load import load_raw_tables as _load_raw_tables
 from haulkpi.streaming import buckets
 from haulkpi.streaming.sources import stream_table
@@ -56,6 +59,8 @@ def active_idle_trucks_as_written(spark, data_dir):
     return fleet.active_idle_trucks_as_written(_t(spark, data_dir))
 def truck_monthly_ranking(spark, data_dir): return fleet.truck_monthly_ranking(_t(spark, data_dir))
 def maintenance_due_list(spark, data_dir): return fleet.maintenance_due_list(_t(spark, data_dir))
+def truck_profitability(spark, data_dir): return costs.truck_profitability(_t(spark, data_dir))
+def fuel_cost_variance(spark, data_dir): return costs.fuel_cost_variance(_t(spark, data_dir))
 def underutilized_trucks(spark, data_dir): return fleet.underutilized_trucks(_t(spark, data_dir))
 
 
@@ -148,6 +153,23 @@ def revenue_percentiles_by_booking_type(spark, data_dir):
 def customer_dashboard_kpis(spark, data_dir): return customers.customer_dashboard_kpis(_t(spark, data_dir))
 def customer_route_profitability(spark, data_dir): return loads.customer_route_profitability(_t(spark, data_dir))
 def load_lifecycle(spark, data_dir): return loads.load_lifecycle(_t(spark, data_dir))
+def segment_revenue_subtotals(spark, data_dir): return customers.segment_revenue_subtotals(_t(spark, data_dir))
+def lane_driver_record(spark, data_dir): return routes.lane_driver_record(_t(spark, data_dir))
+
+
+def customer_retention(spark, data_dir, first_day=None, last_day=None):
+    """Per calendar quarter; with two ISO dates, for the days between them (inclusive) instead."""
+    days = summaries.store_customer_days(_t(spark, data_dir), fresh_path(output_root(spark), "customer_days"))
+    if first_day is None and last_day is None:
+        return summaries.customer_retention(days)
+    return summaries.customer_retention_between(days, *map(dt.date.fromisoformat, (first_day, last_day)))
+
+
+def lane_delay_trend(spark, data_dir):
+    return summaries.lane_delay_trend(
+        summaries.store_lane_months(_t(spark, data_dir), fresh_path(output_root(spark), "lane_months")))
+
+
 def problem_route_diagnosis(spark, data_dir, on_time_target=85.0):
     return routes.problem_route_diagnosis(_t(spark, data_dir), on_time_target)
 def route_summary(spark, data_dir): return routes.route_summary(_t(spark, data_dir))
@@ -182,6 +204,18 @@ def load_raw_tables(spark, data_dir):
     return _load_raw_tables(spark, data_dir, fresh_path(output_root(spark), "raw_tables"))
 
 
+def standardize_codes(spark, data_dir):
+    return codes.standardize_codes(_t(spark, data_dir), fresh_path(output_root(spark), "standard_codes"))
+
+
+def store_tables_by_load(spark, data_dir, database="freight", buckets=None):
+    return catalog.store_by_load(_t(spark, data_dir), database, buckets)
+
+
+def publish_reports(spark, data_dir, database=publish.DATABASE):
+    return publish.publish_reports(_t(spark, data_dir), database)
+
+
 def star_schema_build(spark, data_dir):
     return star.star_schema_build(_t(spark, data_dir), fresh_path(output_root(spark), "star_schema"))
 

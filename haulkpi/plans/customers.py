@@ -324,3 +324,39 @@ def revenue_percentiles_by_booking_type(t: Tables, accuracy: int = 10000) -> Dat
 
 
 TOP_CUSTOMERS_SQL = top_customers_sql(10)
+
+
+SEGMENT = ["customer_type", "primary_freight_type", "booking_type"]
+
+
+def segment_revenue_subtotals(t: Tables) -> DataFrame:
+    """Loads and revenue for every combination of customer type, freight type and booking type.
+
+    ``level`` names the columns a row is grouped by, so a customer without a type is told apart from a
+    subtotal over all types. Loads are summed per customer first, then at all eight levels in one pass.
+    """
+    booked = t.loads.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "booking_type").agg(
+        count_rows().alias("_loads"), F.sum("revenue").alias("_revenue"))
+    segments = booked.join(t.customers.select("customer_id", *SEGMENT[:2]), "customer_id")
+    level = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in SEGMENT])
+    # some hundred rows: stored, as the grand total among them is compared with all of them
+    totals = materialize(segments.cube(*SEGMENT).agg(
+        level.alias("_level"), F.sum("_loads").alias("total_loads"), F.sum("_revenue").alias("total_revenue")).select(
+        F.when(F.col("_level") == "", "total").otherwise(F.col("_level")).alias("level"), *SEGMENT, "total_loads", "total_revenue"))
+    company = totals.filter(F.col("level") == "total").select(F.col("total_revenue").alias("_company"))
+    return with_totals(totals, company).select(
+        *totals.columns, percent("total_revenue", "_company", None).alias("revenue_share_pct"))
+
+
+SEGMENT_REVENUE_SUBTOTALS_SQL = """
+WITH m AS (SELECT c.customer_type, c.primary_freight_type, l.booking_type, l.revenue
+           FROM loads l JOIN customers c ON c.customer_id = l.customer_id),
+     g AS (SELECT customer_type, primary_freight_type, booking_type, count(*) AS total_loads, sum(revenue) AS total_revenue,
+             concat_ws('+', CASE WHEN grouping(customer_type) = 0 THEN 'customer_type' END,
+               CASE WHEN grouping(primary_freight_type) = 0 THEN 'primary_freight_type' END,
+               CASE WHEN grouping(booking_type) = 0 THEN 'booking_type' END) AS level
+           FROM m GROUP BY CUBE (customer_type, primary_freight_type, booking_type))
+SELECT CASE WHEN level = '' THEN 'total' ELSE level END AS level, customer_type, primary_freight_type, booking_type,
+  total_loads, total_revenue, 100.0 * total_revenue / nullif((SELECT sum(revenue) FROM m), 0) AS revenue_share_pct
+FROM g WHERE total_loads > 0
+"""

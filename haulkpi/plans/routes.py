@@ -196,3 +196,36 @@ SELECT s.route_id, s.deliveries, s.on_time_pct, r.typical_distance_miles, x.spee
   x.age AS avg_truck_age, x.rate AS avg_driver_on_time_pct
 FROM s JOIN routes r ON r.route_id = s.route_id LEFT JOIN x ON x.route_id = s.route_id WHERE s.on_time_pct < 85
 """
+
+
+def lane_driver_record(t: Tables) -> DataFrame:
+    """Each driver's on-time record on each lane next to the lane's own.
+
+    Distinct deliveries with both times are counted per load first. They count once for every driver
+    of the load, however many trips the driver made for it.
+    """
+    deliveries = t.delivery_events.filter(is_delivery()).dropna(
+        subset=["scheduled_datetime", "actual_datetime"]).distinct().groupBy("load_id").agg(
+        count_rows().alias("_n"), count_when(on_time()).alias("_on"))
+    lanes = t.loads.filter(F.col("route_id").isNotNull()).select("load_id", "route_id").join(deliveries, "load_id")
+    crews = t.trips.filter(F.col("driver_id").isNotNull()).select("load_id", "driver_id").distinct()
+    own = lanes.join(crews, "load_id").groupBy("route_id", "driver_id").agg(
+        F.sum("_n").alias("deliveries"), F.sum("_on").alias("on_time_deliveries"))
+    lane = lanes.groupBy("route_id").agg(F.sum("_n").alias("lane_deliveries"), F.sum("_on").alias("_lane_on"))
+    return own.join(lane, "route_id").select(
+        "route_id", "driver_id", "deliveries", "on_time_deliveries",
+        percent("on_time_deliveries", "deliveries", None).alias("on_time_pct"), "lane_deliveries",
+        percent("_lane_on", "lane_deliveries", None).alias("lane_on_time_pct"))
+
+
+LANE_DRIVER_RECORD_SQL = """
+WITH d AS (SELECT l.route_id, e.load_id, CAST(e.actual_datetime <= e.scheduled_datetime AS INT) AS ok
+           FROM (SELECT DISTINCT * FROM delivery_events) e JOIN loads l ON l.load_id = e.load_id
+           WHERE e.event_type = 'Delivery' AND l.route_id IS NOT NULL
+             AND e.actual_datetime IS NOT NULL AND e.scheduled_datetime IS NOT NULL),
+     lane AS (SELECT route_id, count(*) AS n, 100.0 * avg(ok) AS pct FROM d GROUP BY route_id)
+SELECT d.route_id, c.driver_id, count(*) AS deliveries, CAST(sum(ok) AS BIGINT) AS on_time_deliveries,
+  100.0 * avg(ok) AS on_time_pct, any_value(lane.n) AS lane_deliveries, any_value(lane.pct) AS lane_on_time_pct
+FROM d JOIN (SELECT DISTINCT load_id, driver_id FROM trips WHERE driver_id IS NOT NULL) c ON c.load_id = d.load_id
+JOIN lane ON lane.route_id = d.route_id GROUP BY d.route_id, c.driver_id
+"""

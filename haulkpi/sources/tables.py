@@ -77,6 +77,15 @@ class Tables:
                     .csv(path))
         return cls(spark, loader=load)
 
+    @classmethod
+    def catalog(cls, spark: SparkSession, database: str) -> "Tables":
+        """Tables of a database in Spark's catalog; one with other columns than declared raises SchemaMismatch."""
+        def load(name: str) -> DataFrame:
+            table = spark.table(f"`{database}`.`{name}`")
+            check_schema(name, table.schema)
+            return table
+        return cls(spark, loader=load)
+
     # -- access -------------------------------------------------------------
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

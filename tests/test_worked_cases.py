@@ -9,8 +9,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from haulkpi.plans import customers, drivers, executive, fleet, loads, routes
+from haulkpi.plans import costs, customers, drivers, executive, fleet, loads, routes
 from tests.small_company import small_company
 
 D = Decimal
@@ -113,6 +114,26 @@ CASES = {
     "maintenance_due_list": (fleet.maintenance_due_list, [
         (1, "Active", day(2, 10), 0, 0.0, 200.0, 2), (2, "Active", None, 1, 1000.0, None, 1),
         (3, "Active", None, 0, 0.0, None, 2)]),
+    "truck_lifetime_profile": (fleet.truck_lifetime_profile, [
+        (1, 2010, "Active", 2, 700.0, 150.0, pytest.approx(14 / 3), 2, 150.0, 2, 550.0, 1, 300.0),
+        (2, 2022, "Active", 1, 1000.0, 125.0, 8.0, 1, 60.0, 0, 0.0, 0, 0.0),
+        (3, 2020, "Active", 0, 0.0, 0.0, None, 0, 0.0, 0, 0.0, 0, 0.0)]),
+    "truck_profitability": (costs.truck_profitability, [
+        (1, "Active", 2010, 2, 700.0, 1400.0, 150.0, 550.0, 300.0, 700.0, 400.0, 1.0),
+        (2, "Active", 2022, 1, 1000.0, 500.0, 60.0, 0.0, 0.0, 440.0, 440.0, 0.44),
+        (3, "Active", 2020, 0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, None)]),
+    # January: 18 liters at 80/9 over 1500 miles; February: 9 liters at 50/9 over 200 miles
+    "fuel_cost_variance": (costs.fuel_cost_variance, [
+        (2024, 1, 160.0, 18.0, 1500.0, pytest.approx(80 / 9), 0.012, None, None, None),
+        (2024, 2, 50.0, 9.0, 200.0, pytest.approx(50 / 9), 0.045, pytest.approx(-1300 * 0.012 * 80 / 9),
+         pytest.approx(200 * 0.033 * 80 / 9), pytest.approx(-30.0))]),
+    "lane_driver_record": (routes.lane_driver_record, [(1, 1, 1, 1, 100.0, 1, 100.0), (2, 2, 1, 0, 0.0, 1, 0.0)]),
+    # both rank second of two in two measures: 1 + 4 * 1 / 2 = 3
+    "driver_scorecard": (drivers.driver_scorecard, [(1, 2, 100.0, 3.0, 1, 1, 1, 3, 3, 8), (2, 1, 0.0, 1.0, 0, 3, 3, 1, 1, 8)]),
+    "high_value_low_service": (customers.high_value_low_service, []),
+    "high_value_low_service with the other delivery late": (
+        lambda t: customers.high_value_low_service(t.replace(delivery_events=t.delivery_events.withColumn("load_id", 3 - F.col("load_id")))),
+        [(1, 1400.0, 1, 100.0, 50.0)]),
     "active_idle_trucks_as_written": (fleet.active_idle_trucks_as_written, [(4, 2, 2)]),
 }
 
@@ -139,3 +160,24 @@ def test_years_are_compared_with_the_calendar_year_before(spark):
         (2022, 1, 100.0, 20.0, 50.0, 0.2, None, None, None),
         (2023, 1, 150.0, 40.0, None, pytest.approx(4 / 15), 50.0, 100.0, True),
         (2025, 1, 10.0, 1.0, 100.0, 0.1, None, None, None)]
+
+
+def test_segments_have_all_subtotals_and_keep_missing_types_apart(company):
+    segments = [("Contract", "General", "Spot", 2, 1400.0), (None, "Steel", "Contract", 1, 500.0)]
+    columns = ("customer_type", "primary_freight_type", "booking_type")
+    expected = [("total", None, None, None, 3, 1900.0, 100.0)]
+    for kept in ((0,), (1,), (2,), (0, 1), (0, 2), (1, 2), (0, 1, 2)):
+        for *names, loads_, revenue in segments:
+            expected.append(("+".join(columns[i] for i in kept), *[n if i in kept else None for i, n in enumerate(names)],
+                             loads_, revenue, pytest.approx(revenue / 19)))
+    got = customers.segment_revenue_subtotals(company).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=lambda row: str(row[:6]))
+    assert customers.segment_revenue_subtotals(company.replace(loads=company.loads.limit(0))).count() == 0
+
+
+def test_months_far_from_the_year_before_stand_out(spark):
+    # made up for the test: revenue swings by 1 around 101 until September; on-time rates are known for five months
+    rows = [(2023, m, 100.0 + 2 * (m % 2), 90.0 if m < 6 else None, 20.0) for m in range(1, 9)] + [(2023, 9, 110.0, 10.0, 20.0), (None, None, 9e9, 0.0, 0.0)]
+    trend = spark.createDataFrame(rows, "year int, month int, total_revenue double, on_time_delivery_pct double, gross_margin_pct double")
+    found = executive.monthly_kpi_anomalies(None, trend=trend).collect()
+    assert list(map(tuple, found)) == [(2023, 9, "total_revenue", 110.0, 101.0, pytest.approx(1.0), pytest.approx(9.0))]
