@@ -2,7 +2,8 @@
 
 Three consecutive lines make a window; windows overlap. The first occurrence of a
 window, in order of document id and line number, stays. All later ones are
-removed: where they overlap, their positions are merged into one stretch.
+removed: where they overlap, their positions are merged into one stretch. A line
+that also belongs to the first occurrence of a repeated window stays with it.
 Blank lines are passed over when windows are made and go with the stretch around
 them. A single common line is no window, so headings and short phrases stay.
 """
@@ -17,11 +18,16 @@ from haulkpi.llm.common import WORD, free_name
 WINDOW_LINES = 3
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that repeat an id; rows that repeat the text too are one document."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def line_windows(docs: DataFrame, id_col: str, text_col: str, lines: int) -> DataFrame:
-    """(doc, first, last, key): one row per window, with the numbers of its first and last line."""
+    """(doc, first, last, key, key2): one row per window, with the numbers of its first and last line."""
     filled = F.filter(F.transform(F.split(text_col, "\n", -1), lambda x, i: F.struct(i.alias("i"), F.trim(x).alias("x"))),
                       lambda line: line["x"].rlike(WORD))
-    rows = docs.select(F.col(id_col).alias("doc"), filled.alias("filled"))
+    rows = docs.select(_row_key(id_col, text_col).alias("doc"), filled.alias("filled"))
     n = F.size("filled")
     starts = F.when(n >= lines, F.sequence(F.lit(1), n - lines + 1))
     rows = rows.select("doc", "filled", F.explode(starts).alias("at"))
@@ -32,23 +38,27 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, lines: int) -> Dat
                        F.xxhash64(texts).alias("key"), F.xxhash64(F.lit(1), F.reverse(texts)).alias("key2"))
 
 
-def _stretches(windows: Column) -> Column:
-    """Overlapping or touching windows, sorted by first line, merged into (first, last) stretches."""
-    begins = F.filter(windows, lambda w, i: F.coalesce(w["first"] > F.get(windows, i - 1)["last"] + 1, F.lit(True)))
-    ends = F.filter(windows, lambda w, i: F.coalesce(F.get(windows, i + 1)["first"] > w["last"] + 1, F.lit(True)))
-    return F.zip_with(begins, ends, lambda b, e: F.struct(b["first"].alias("first"), e["last"].alias("last")))
+def _stretches(lines: Column) -> Column:
+    """Sorted line numbers as (first, last) stretches."""
+    begins = F.filter(lines, lambda x, i: F.coalesce(F.get(lines, i - 1) + 1 != x, F.lit(True)))
+    ends = F.filter(lines, lambda x, i: F.coalesce(F.get(lines, i + 1) - 1 != x, F.lit(True)))
+    return F.zip_with(begins, ends, lambda b, e: F.struct(b.alias("first"), e.alias("last")))
 
 
 def repeated_stretches(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                        lines: int = WINDOW_LINES) -> DataFrame:
-    """(id, stretches): the line ranges, counted from 0, that repeat an earlier passage."""
+    """(doc, stretches): the line ranges, counted from 0, that repeat an earlier passage. ``doc`` holds
+    a row's id and a hash of its text."""
     windows = line_windows(docs, id_col, text_col, lines)
     place = F.struct("doc", "first")
     earliest = (windows.groupBy("key", "key2").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
                 .filter("earliest != latest").drop("latest"))
-    later = windows.join(earliest, ["key", "key2"]).filter(place != F.col("earliest"))
-    found = later.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("windows"))
-    return found.select(F.col("doc").alias(id_col), _stretches(F.col("windows")).alias("stretches"))
+    repeated = windows.join(earliest, ["key", "key2"]).select("doc", "first", "last", (place == F.col("earliest")).alias("stays"))
+    # An occurrence is a few numbers, so a document's own are gathered, not its text.
+    covered = lambda stays: F.flatten(F.transform(F.collect_set(F.when(F.col("stays") == stays, F.struct("first", "last"))),
+                                                  lambda w: F.sequence(w["first"], w["last"])))
+    found = repeated.groupBy("doc").agg(F.array_sort(F.array_except(covered(False), covered(True))).alias("gone"))
+    return found.filter(F.size("gone") > 0).select("doc", _stretches(F.col("gone")).alias("stretches"))
 
 
 def dedup_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -56,14 +66,16 @@ def dedup_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     """(id, n_lines, n_removed, text): every document without the passages that repeat earlier ones.
 
     Lines are compared without blanks at their ends. Null texts stay null and empty
-    ones empty; documents of fewer than ``lines`` filled lines don't change. Rows that
-    repeat an id count as one document and lose the same lines. Rows without an id come
-    before all others and count as one document too. An empty table gives no rows.
+    ones empty; documents of fewer than ``lines`` filled lines don't change. Texts may be
+    of any length. Rows that repeat an id are judged each by its own text; those that repeat
+    the text too are one document and lose the same lines. Rows without an id come before all
+    others. An empty table gives no rows.
     """
     gone = repeated_stretches(docs, id_col=id_col, text_col=text_col, lines=lines)
-    gone = gone.select(F.col(id_col).alias("_doc"), "stretches")
+    gone = gone.select(F.col("doc.id").alias("_id"), F.col("doc.text").alias("_hash"), "stretches")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    joined = rows.join(gone, F.col("id").eqNullSafe(F.col("_doc")), "left").select(
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    joined = rows.join(gone, same, "left").select(
         "id", "text", F.split("text", "\n", -1).alias("lines"), "stretches")
     removed = F.aggregate("stretches", F.lit(0), lambda a, s: a + s["last"] - s["first"] + 1)
     n = F.size("lines")

@@ -136,16 +136,18 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 4, radius: int = 4,
     component is the smallest id that can be reached over links, the document's own
     included. Null, empty and blank texts have fingerprint 0 and are linked like any
     other. Rows with equal ids are treated as separate texts of one component name.
-    A null id cannot name a component: such a row joins the group of its own
-    fingerprint only. An empty table gives no rows. Ids are integers.
+    Texts under a null id link others like any text, but cannot name a component: it is null
+    where no row of the group has an id. Whole texts count, however long. An empty table gives
+    no rows. Ids are integers.
     """
     prints = materialize(docs.select(F.col(id_col).cast("long").alias("id"),
                                      fingerprint_column(F.col(text_col), shingle_words).alias("print")))
-    nodes = prints.groupBy("print").agg(F.min("id").alias("node")).filter("node is not null")
-    parts = connected_components(near_links(nodes, radius, bucket))
-    named = (nodes.join(parts, "node", "left")
-             .select("print", F.coalesce("component", "node").alias("component_id")))
-    return (prints.join(named, "print", "left")
+    nodes = prints.groupBy("print").agg(F.min("id").alias("least"))
+    parts = connected_components(near_links(nodes.select(F.col("print").alias("node"), "print"), radius, bucket))
+    grouped = nodes.join(parts.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "least", F.coalesce("component", "print").alias("group"))
+    names = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    return (prints.join(grouped.join(names, "group").select("print", "component_id"), "print")
             .select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"))
 
 

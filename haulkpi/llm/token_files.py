@@ -36,8 +36,8 @@ PERCENTILE = 90
 CHUNK_IDS = 1 << 18
 #: Different words, and different runs of letters, whose ids a Python process remembers.
 REMEMBERED = 1_000_000
-#: Plain words encoded as one text.
-TOGETHER = 100
+#: Words of letters encoded as one text.
+TOGETHER = 30
 #: How the tokenizer marks the last token of a word.
 WORD_END = "</w>"
 #: Symbols that are split off the end of a word before it is looked up. Not the apostrophe, which the
@@ -147,26 +147,38 @@ class WordEncoder:
         self.remembered, self.known, self.parts = remembered, {}, {"": b""}
         self.ends_word = np.array([self.tokenizer.id_to_token(i).endswith(WORD_END)
                                    for i in range(self.tokenizer.get_vocab_size())])
+        self.raw_ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def learn(self, words: set[str]) -> None:
         """Letters share their ids with their lower-case form, and marks behind them are tokens of their own."""
-        split = [(w, *_parts(w)) for w in words]
-        wanted = {head for _, head, _ in split}.union([marks for *_, marks in split])
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        heads = " ".join(plain).lower().split()
+        split = [(w, *_parts(w)) for w in words.difference(plain)]
+        wanted = {head for _, head, _ in split}.union(heads, [marks for *_, marks in split])
         new = wanted.difference(self.parts)
         if len(self.parts) + len(new) > self.remembered:
-            self.parts, new = {"": b""}, wanted
-        letters = [w for w in new if w.isalpha()]
-        for at in range(0, len(letters), TOGETHER):
-            together = letters[at:at + TOGETHER]
-            ids = np.array(self.tokenizer.encode(" ".join(together), add_special_tokens=False).ids, "<u4")
+            self.parts, new = {"": b""}, wanted.difference([""])
+        self._encode_parts(new)
+        self.known.update(zip(plain, map(self.parts.__getitem__, heads)))
+        self.known.update((w, self.parts[head] + self.parts[marks]) for w, head, marks in split)
+
+    def _encode_parts(self, new: set[str]) -> None:
+        # Plain letters in lower case are one piece to the tokenizer, so its model takes them as they are.
+        tokenize, raw = self.tokenizer.model.tokenize, self.raw_ids
+        plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
+        self.parts.update((w, b"".join([raw[t.id] for t in tokenize(w)])) for w in plain)
+        others = new.difference(plain)
+        letters = [w for w in others if w.isalpha()]
+        groups = [letters[at:at + TOGETHER] for at in range(0, len(letters), TOGETHER)]
+        for together, e in zip(groups, self.tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(together):  # else some letter became more than letters in lower case
-                raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.parts.update((w, raw[a:b]) for w, a, b in zip(together, cuts, cuts[1:]))
-        rest = list(new.difference(self.parts))
+                some, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.parts.update((w, some[a:b]) for w, a, b in zip(together, cuts, cuts[1:]))
+        rest = list(others.difference(self.parts))
         got = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
         self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, got))
-        self.known.update((w, self.parts[head] + self.parts[marks]) for w, head, marks in split)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

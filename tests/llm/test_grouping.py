@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from haulkpi.llm import mixing, passages, sharding, simhash
 from haulkpi.llm.components import connected_components
@@ -66,6 +67,15 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.component_id == least(r.fingerprint % 2 ** 64) for r in found)
 
 
+def test_a_text_without_an_id_links_its_neighbours(spark, monkeypatch):
+    # made up for the test: fingerprints 0, 4 bits and 8 bits away, the middle one without an id
+    prints = {"a": 0, "b": 0b1111, "c": 0b11111111, "far": 2 ** 40 - 1}
+    monkeypatch.setattr(simhash, "fingerprint_column", lambda text, k: F.element_at(F.create_map(*map(F.lit, sum(prints.items(), ()))), text))
+    rows = [(1, "a"), (None, "b"), (2, "c"), (None, "far")]
+    found = simhash.simhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.fingerprint): r.component_id for r in found} == {(1, 0): 1, (None, 15): 1, (2, 255): 1, (None, 2 ** 40 - 1): None}
+
+
 @pytest.mark.parametrize("radius", [1, 4])
 def test_masks_cover_every_pair_within_the_radius(radius):
     rng = np.random.default_rng(0)
