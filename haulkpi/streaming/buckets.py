@@ -1,21 +1,12 @@
 """Per-day additive buckets kept by a Structured Streaming query.
 
-Each micro-batch is handled in ``foreachBatch``:
-
-* the batch rows are projected to (bucket keys, additive measures) and
-  aggregated per day;
-* the bucket state is kept in two slots: the version of batch N is the
-  newest version written by an earlier batch plus the batch's partial sums,
-  written with dynamic partition overwrite into the other slot. The input
-  version is never touched, so a batch replayed after a stop recomputes the
-  same version from the same inputs and nothing is counted twice; the
-  streaming checkpoint records which batches are committed. The state stays
-  at two versions however many batches run;
-* rows whose day is older than the watermark (the largest event time of
-  earlier batches, kept with the state, minus the allowed lateness) are still
-  added to their bucket and are also counted per (year, month) in a
-  ``late_rows`` state, kept the same way, for the month-level refresh of the
-  stored monthly facts.
+A streaming ``groupBy`` per day holds the sums in Spark's own state, and its checkpoint sees to
+it that every row counts once, also after a stop. Each micro-batch replaces the table of buckets
+with the current ones: a row for each day and source, however many rows came in.
+
+Rows may come late. A day closes once the stream has seen a day long enough after it. If a
+closed day's bucket changes, the stored monthly facts of its month are out of date, and
+the batch asks for their refresh.
 
 Only counts and sums live in buckets; ratios and means are derived when read.
 """
@@ -37,12 +28,10 @@ from haulkpi.operators import materialize
 class BucketSpec:
     """How a source becomes buckets.
 
-    ``project`` maps raw rows to ``bucket_date``, ``_event_ts`` (the event time
-    judged against the watermark), any extra key columns and measure inputs;
+    ``project`` maps raw rows to ``bucket_date``, any extra key columns and measure inputs;
     ``keys`` are the bucket keys; ``measures`` the additive aggregates (name ->
-    expression over projected rows); their merge is always a sum.
+    expression over projected rows).
     """
-    name: str
     project: Callable[[DataFrame], DataFrame]
     keys: Sequence[str]
     measures: dict[str, Callable[[], Column]]
@@ -51,13 +40,11 @@ class BucketSpec:
 def _delivery_rows(df: DataFrame) -> DataFrame:
     d = df.filter(is_delivery())
     return d.select(F.to_date("actual_datetime").alias("bucket_date"),
-                    F.col("actual_datetime").alias("_event_ts"),
                     on_time().alias("_on"), late().alias("_late"),
                     F.col("detention_minutes").alias("_det"))
 
 
 DELIVERY_BUCKETS = BucketSpec(
-    name="delivery",
     project=_delivery_rows,
     keys=("bucket_date",),
     measures={
@@ -75,13 +62,12 @@ def cost_rows(fuel: DataFrame | None = None, maintenance: DataFrame | None = Non
     parts = []
     if fuel is not None:
         parts.append(fuel.select(F.to_date("purchase_date").alias("bucket_date"),
-                                 F.lit("fuel").alias("cost_source"), F.col("purchase_date").alias("_event_ts"),
+                                 F.lit("fuel").alias("cost_source"),
                                  F.col("total_cost").alias("_cost"), F.lit(None).cast("double").alias("_down"),
                                  F.col("fuel_in_liter").alias("_liters")))
     if maintenance is not None:
         parts.append(maintenance.select(F.to_date("maintenance_date").alias("bucket_date"),
                                         F.lit("maintenance").alias("cost_source"),
-                                        F.col("maintenance_date").alias("_event_ts"),
                                         F.col("total_cost").alias("_cost"), F.col("downtime_hours").alias("_down"),
                                         F.lit(None).cast("double").alias("_liters")))
     out = parts[0]
@@ -91,7 +77,6 @@ def cost_rows(fuel: DataFrame | None = None, maintenance: DataFrame | None = Non
 
 
 COST_BUCKETS = BucketSpec(
-    name="cost",
     project=lambda df: df,
     keys=("bucket_date", "cost_source"),
     measures={
@@ -103,108 +88,12 @@ COST_BUCKETS = BucketSpec(
 )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "full")
-
-
-def _merge(spec: BucketSpec, previous: DataFrame | None, partial: DataFrame) -> DataFrame:
-    if previous is None:
-        return partial
-    right = partial.select(*[F.col(k).alias(f"_r_{k}") for k in spec.keys],
-                           *[F.col(m).alias(f"_r_{m}") for m in spec.measures])
-    joined = _null_safe_join(previous, right, spec.keys)
-    cols = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in spec.keys]
-    for m in spec.measures:
-        zero = F.lit(0).cast(partial.schema[m].dataType)
-        cols.append((F.coalesce(F.col(m), zero) + F.coalesce(F.col(f"_r_{m}"), zero)).alias(m))
-    return joined.select(*cols)
-
-
-SLOTS = ("a", "b")
-
-
-def _newest_slot(spark: SparkSession, path: str, before: int | None = None) -> tuple[str | None, DataFrame | None]:
-    """(slot, rows) of the newest state version, written by a batch before ``before`` if given.
-
-    A state table holds at most two versions, one per slot; each slot holds the
-    whole state as of one batch id. Only the two slot heads reach the driver.
-    """
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None, None
-    heads = table if before is None else table.filter(F.col("batch_id") < before)
-    found = heads.groupBy("slot").agg(F.max("batch_id").alias("_v")).collect()
-    if not found:
-        return None, None
-    slot = max(found, key=lambda r: r["_v"])["slot"]
-    return slot, table.filter(F.col("slot") == slot).drop("slot")
-
-
-def _write_slot(state: DataFrame, path: str, previous_slot: str | None, batch_id: int) -> None:
-    """Write ``state`` as the version of ``batch_id`` into the slot not holding the previous one.
-
-    The previous version is never touched, so a batch replayed after a failure
-    reads the same input state and rewrites the same slot.
-    """
-    slot = SLOTS[0] if previous_slot is None else SLOTS[1 - SLOTS.index(previous_slot)]
-    (state.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(slot))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path))
-
-
-_LATE_KEYS = BucketSpec(name="late", project=lambda df: df, keys=("source", "year", "month"),
-                        measures={"late_rows": lambda: F.count(F.lit(1))})
-
-
-def _timestamp(value) -> Column:
-    if value is None:
-        return F.lit(None).cast("timestamp_ntz")
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def apply_batch(batch: DataFrame, batch_id: int, spec: BucketSpec, out_dir: str, lateness: str = "3 days",
-                on_late: Callable[[list[tuple[int, int]]], object] | None = None) -> None:
-    """Add one batch of raw source rows to the bucket state under ``out_dir``.
-
-    Tables written: ``buckets`` (keys, measures and the largest event time seen
-    so far) and ``late_rows`` (rows that arrived behind the watermark, counted
-    per source, year and month). Each is a two-slot state table, so its size is
-    bounded by the number of buckets, not by the number of batches.
-
-    The batch is read once: its daily sums, kept as a small table, also tell the
-    largest event time and the late rows. ``on_late`` is called last, with the
-    (year, month) pairs of this batch's late rows. A batch that is replayed after
-    a failure calls it again, so it must be safe to repeat; later batches don't.
-    """
-    spark = batch.sparkSession
-    root = out_dir.rstrip("/")
-    buckets_path, late_path = f"{root}/buckets", f"{root}/late_rows"
-    previous_slot, previous = _newest_slot(spark, buckets_path, before=batch_id)
-    seen = previous.agg(F.max("max_event_ts")).first()[0] if previous is not None else None
-    watermark = _timestamp(seen) - F.expr(f"INTERVAL {lateness}")
-    daily = materialize(spec.project(batch).groupBy(*spec.keys).agg(
-        *[fn().alias(n) for n, fn in spec.measures.items()], F.max("_event_ts").alias("_newest"),
-        F.count_if(F.col("_event_ts") < watermark).alias("_behind")))
-    behind = (daily.filter("_behind > 0").groupBy(F.lit(spec.name).alias("source"), F.year("bucket_date").alias("year"),
-                                                F.month("bucket_date").alias("month"))
-            .agg(F.sum("_behind").alias("late_rows")))
-    if seen is not None:
-        late_slot, late_previous = _newest_slot(spark, late_path, before=batch_id)
-        late_state = _merge(_LATE_KEYS, None if late_previous is None else late_previous.select(
-            *_LATE_KEYS.keys, *_LATE_KEYS.measures), behind)
-        _write_slot(late_state, late_path, late_slot, batch_id)
-    newest = max((t for t in (seen, daily.agg(F.max("_newest")).first()[0]) if t is not None), default=None)
-    state = _merge(spec, None if previous is None else previous.select(*spec.keys, *spec.measures),
-                   daily.drop("_newest", "_behind"))
-    _write_slot(state.withColumn("max_event_ts", _timestamp(newest)), buckets_path, previous_slot, batch_id)
-    if on_late is not None:
-        months = [(r["year"], r["month"]) for r in behind.collect()]  # at most one for each calendar month
-        if months:
-            on_late(months)
+def _closed_and_changed(before: DataFrame, now: DataFrame, lateness: str) -> list[tuple[int, int]]:
+    """(year, month) of the days that had closed in ``before`` and have another bucket ``now``."""
+    newest = before.agg(F.max("bucket_date")).first()[0]
+    changed = now.exceptAll(before).filter(F.col("bucket_date") < F.lit(newest) - F.expr(f"INTERVAL {lateness}"))
+    # at most one for each calendar month
+    return [tuple(r) for r in changed.select(F.year("bucket_date"), F.month("bucket_date")).distinct().collect()]
 
 
 def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpoint_dir: str,
@@ -214,12 +103,26 @@ def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpo
     """Start the bucket query over ``stream`` (raw rows of the source) and, with
     ``available_now``, run it until the source is drained.
 
-    Each micro-batch goes through :func:`apply_batch`; the streaming checkpoint
-    at ``checkpoint_dir`` records which batches are committed.
+    The buckets are written to ``out_dir`` (see :func:`read_buckets`); ``checkpoint_dir`` keeps Spark's
+    state and which rows it has counted. ``on_late`` is called with the months of closed days
+    that late rows changed, before the buckets are replaced. A batch that is repeated after a failure
+    may call it again, so it must be safe to repeat.
     """
-    writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, spec, out_dir, lateness, on_late))
-              .option("checkpointLocation", checkpoint_dir))
+    path = f"{out_dir.rstrip('/')}/buckets"
+
+    def publish(result: DataFrame, _batch_id: int) -> None:
+        now = materialize(result)
+        if on_late is not None:
+            try:
+                months = _closed_and_changed(now.sparkSession.read.schema(now.schema).parquet(path), now, lateness)
+            except AnalysisException:  # nothing is published yet
+                months = []
+            if months:
+                on_late(months)
+        now.coalesce(1).write.mode("overwrite").parquet(path)
+
+    daily = spec.project(stream).groupBy(*spec.keys).agg(*[fn().alias(n) for n, fn in spec.measures.items()])
+    writer = daily.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -231,20 +134,8 @@ def run_bucket_stream(stream: DataFrame, spec: BucketSpec, out_dir: str, checkpo
 
 
 def read_buckets(spark: SparkSession, out_dir: str, spec: BucketSpec) -> DataFrame:
-    """The current buckets (newest written version)."""
-    _, latest = _newest_slot(spark, f"{out_dir.rstrip('/')}/buckets")
-    if latest is None:
-        raise FileNotFoundError(f"no buckets under {out_dir}")
-    return latest.select(*spec.keys, *spec.measures)
-
-
-def late_months(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(source, year, month, late_rows) of rows that arrived behind the watermark."""
-    _, latest = _newest_slot(spark, f"{out_dir.rstrip('/')}/late_rows")
-    if latest is None:
-        schema = "source string, year int, month int, late_rows bigint"
-        return spark.createDataFrame([], schema)
-    return latest.select("source", "year", "month", F.col("late_rows").cast("long"))
+    """The buckets after the latest micro-batch."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/buckets").select(*spec.keys, *spec.measures)
 
 
 def monthly_kpis_from_buckets(buckets: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ late rows routed to their month."""
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from haulkpi.plans import executive
 from haulkpi.sources import Tables
@@ -43,47 +44,50 @@ def _delivery(load_id, actual):
             "actual_datetime": ts(actual) if actual else None, "detention_minutes": 5.0}
 
 
-def test_rows_behind_the_watermark_are_counted_and_routed(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def _arrive(spark, root, name, rows):
+    make_tables(spark, delivery_events=rows).delivery_events.coalesce(1).write.parquet(f"{root}/in/{name}")
+
+
+def _drain(spark, root, on_late):
+    stream = stream_table(spark, f"{root}/in/chunk_*", "delivery_events", glob="*.parquet", max_files_per_trigger=1)
+    buckets.run_bucket_stream(stream, buckets.DELIVERY_BUCKETS, f"{root}/out", f"{root}/ckpt", lateness="3 days", on_late=on_late)
+
+
+def _counts(spark, root):
+    found = buckets.read_buckets(spark, f"{root}/out", buckets.DELIVERY_BUCKETS).collect()
+    return {r.bucket_date: (r.deliveries, r.detention_count) for r in found}
+
+
+def test_rows_for_closed_days_are_counted_and_routed(spark):
+    root, months = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
     arrivals = [
         [_delivery(1, "2024-03-01 08:00"), _delivery(2, "2024-03-02 08:00"), _delivery(3, None)],
         [_delivery(4, "2024-03-20 08:00")],
         # arrives after the stream has seen 2024-03-20: 2024-03-18 is inside 3 days, 2024-02-10 is late
-        [_delivery(5, "2024-03-18 08:00"), _delivery(6, "2024-02-10 08:00")],
+        [_delivery(5, "2024-03-18 08:00"), _delivery(6, "2024-02-10 08:00"), _delivery(7, None)],
     ]
     for i, rows in enumerate(arrivals):
-        make_tables(spark, delivery_events=rows).delivery_events.coalesce(1).write.parquet(
-            f"{root}/in/chunk_{i:03d}")
-    stream = stream_table(spark, f"{root}/in/chunk_*", "delivery_events", glob="*.parquet",
-                          max_files_per_trigger=1)
-    buckets.run_bucket_stream(stream, buckets.DELIVERY_BUCKETS, f"{root}/out", f"{root}/ckpt",
-                              lateness="3 days")
-    got = {r.bucket_date: r.deliveries for r in
-           buckets.read_buckets(spark, f"{root}/out", buckets.DELIVERY_BUCKETS).collect()}
-    assert sum(got.values()) == 6 and got[None] == 1
-    late = [(r.year, r.month, r.late_rows) for r in buckets.late_months(spark, f"{root}/out").collect()]
-    assert late == [(2024, 2, 1)]
-
-
-def test_replayed_and_skipped_batches_count_once_and_state_stays_two_versions(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    out = f"{root}/out"
-    batches = {
-        0: [_delivery(1, "2024-03-01 08:00"), _delivery(2, None)],
-        3: [_delivery(3, "2024-03-20 08:00"), _delivery(4, "2024-03-01 09:00")],
-        4: [_delivery(5, "2024-01-05 08:00")],
-        7: [_delivery(6, "2024-03-21 08:00")],
-    }
-    for batch_id, rows in batches.items():
-        frame = make_tables(spark, delivery_events=rows).delivery_events
-        buckets.apply_batch(frame, batch_id, buckets.DELIVERY_BUCKETS, out)
-        # a batch that fails after writing is run again with the same id and rows
-        buckets.apply_batch(frame, batch_id, buckets.DELIVERY_BUCKETS, out)
-    got = {r.bucket_date: (r.deliveries, r.detention_count) for r in
-           buckets.read_buckets(spark, out, buckets.DELIVERY_BUCKETS).collect()}
-    assert got == {d("2024-03-01"): (2, 2), None: (1, 1), d("2024-03-20"): (1, 1),
-                   d("2024-01-05"): (1, 1), d("2024-03-21"): (1, 1)}
-    late = [(r.year, r.month, r.late_rows) for r in buckets.late_months(spark, out).collect()]
-    assert late == [(2024, 1, 1)]
-    for table in ("buckets", "late_rows"):
-        assert len(spark.read.parquet(f"{out}/{table}").select("slot").distinct().collect()) <= 2
+        _arrive(spark, root, f"chunk_{i:03d}", rows)
+    _drain(spark, root, months.append)
+    assert _counts(spark, root) == {d("2024-03-01"): (1, 1), d("2024-03-02"): (1, 1), None: (2, 2), d("2024-03-20"): (1, 1),
+                                    d("2024-03-18"): (1, 1), d("2024-02-10"): (1, 1)}
+    assert months == [[(2024, 2)]]
+
+
+def test_a_batch_that_failed_is_repeated_and_counts_once(spark):
+    root, calls = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    _arrive(spark, root, "chunk_0", [_delivery(1, "2024-03-01 08:00"), _delivery(2, "2024-03-20 08:00")])
+    _drain(spark, root, calls.append)
+
+    def fail(months):
+        calls.append(months)
+        raise RuntimeError("made up for the test")
+
+    _arrive(spark, root, "chunk_1", [_delivery(3, "2024-03-01 09:00"), _delivery(4, "2024-01-05 08:00")])
+    with pytest.raises(StreamingQueryException):
+        _drain(spark, root, fail)
+    assert _counts(spark, root) == {d("2024-03-01"): (1, 1), d("2024-03-20"): (1, 1)}
+    for _ in range(2):
+        _drain(spark, root, calls.append)
+    assert _counts(spark, root) == {d("2024-03-01"): (2, 2), d("2024-03-20"): (1, 1), d("2024-01-05"): (1, 1)}
+    assert [sorted(months) for months in calls] == [[(2024, 1), (2024, 3)]] * 2
