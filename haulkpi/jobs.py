@@ -102,11 +102,12 @@ def driver_monthly_ranking(spark, data_dir): return drivers.driver_monthly_ranki
 
 
 def _stored_fact(spark, data_dir, name) -> DataFrame:
-    """The fact stored in the folder that ``spark.haulkpi.facts.dir`` names; unset: stored anew."""
+    """The fact stored in the folder that ``spark.haulkpi.facts.dir`` names; unset: this one fact, stored anew.
+    Facts of another data folder are refused."""
     t, facts = _t(spark, data_dir), spark.conf.get("spark.haulkpi.facts.dir", None)
     if not facts:
-        facts = fresh_path(output_root(spark), "monthly_facts")
-        materialize.materialize_monthly_facts(t, facts)
+        return materialize.store_fact(t, fresh_path(output_root(spark), "monthly_facts"), name)
+    materialize.check_source(t, facts)
     return materialize.stored_fact(t, facts, name)
 
 

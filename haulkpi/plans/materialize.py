@@ -22,16 +22,19 @@ from haulkpi.operators import materialize
 from haulkpi.plans import drivers, executive, fleet
 from haulkpi.sources import Tables
 
-FACT_NAMES = ("fleet_monthly", "driver_monthly", "exec_monthly_trend")
+FACTS = {"fleet_monthly": fleet.fleet_monthly, "driver_monthly": drivers.driver_monthly,
+         "exec_monthly_trend": executive.exec_monthly_trend}
+FACT_NAMES = tuple(FACTS)
 # Rows per (fact, year, month) of the stored facts; zero marks a month emptied by a refresh.
 MONTHS_TABLE = "_months"
 DIMENSIONS = ("trucks", "drivers")
+# The folder of the base tables that the stored facts were built from.
+SOURCE_TABLE = "_source"
 
 
 def build_facts(t: Tables) -> dict[str, DataFrame]:
     """The three monthly facts over the full tables."""
-    return {"fleet_monthly": fleet.fleet_monthly(t), "driver_monthly": drivers.driver_monthly(t),
-            "exec_monthly_trend": executive.exec_monthly_trend(t)}
+    return {name: fact(t) for name, fact in FACTS.items()}
 
 
 def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
@@ -69,11 +72,27 @@ def read_fact(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame
     return stored.join(live, cond, "left_semi")
 
 
+class OtherSource(ValueError):
+    """Stored facts belong to other base tables than the ones asked for."""
+
+
+def check_source(t: Tables, facts_dir: str) -> None:
+    """Raise OtherSource unless the facts under ``facts_dir`` were built from the folder that ``t`` reads."""
+    found = t.spark.read.parquet(f"{facts_dir.rstrip('/')}/{SOURCE_TABLE}").first()["source"]
+    if found != t.source:
+        raise OtherSource(f"{facts_dir} holds the facts of {found}, not of {t.source}")
+
+
+def store_fact(t: Tables, facts_dir: str, name: str) -> DataFrame:
+    """Store one of the three facts under the new folder ``facts_dir`` and return it as stored."""
+    df = FACTS[name](t)
+    _write_partitioned(df, f"{facts_dir.rstrip('/')}/{name}", "overwrite")
+    return _read_stored(t.spark, facts_dir, name, df.schema)
+
+
 def stored_fact(t: Tables, facts_dir: str, name: str) -> DataFrame:
     """One of the three facts as :func:`materialize_monthly_facts` left it under ``facts_dir``."""
-    build = {"fleet_monthly": fleet.fleet_monthly, "driver_monthly": drivers.driver_monthly,
-             "exec_monthly_trend": executive.exec_monthly_trend}[name]
-    return read_fact(t.spark, facts_dir, name, build(t).schema)
+    return read_fact(t.spark, facts_dir, name, FACTS[name](t).schema)
 
 
 def _count_months(facts: Mapping[str, DataFrame]) -> DataFrame:
@@ -97,6 +116,8 @@ def _stored_manifest(spark: SparkSession, out_dir: str, schemas: Mapping[str, ob
 
 def write_facts(t: Tables, out_dir: str, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Replace all three facts and the month table; return the month table's rows."""
+    t.spark.createDataFrame([(t.source,)], "source string").coalesce(1).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/{SOURCE_TABLE}")
     for name, df in facts.items():
         _write_partitioned(df, f"{out_dir.rstrip('/')}/{name}", "overwrite")
     _write_months(_stored_manifest(t.spark, out_dir, {n: df.schema for n, df in facts.items()}), out_dir,

@@ -1,10 +1,8 @@
 """Data quality: rule violation counts per table, and removal of re-sent rows.
 
-Every check of a table is derived from one grouping of the table by all its
-columns (distinct rows with their multiplicity): null counts, repeated rows,
-repeated ids and orphan foreign keys are aggregates over those groups, so each
-table is read and shuffled once. Orphans are counted on distinct key values
-against the dimension's distinct keys, never on raw fact rows.
+Each table is grouped by all its columns once, for repeated rows and nulls. Everything about
+ids comes from one narrow grouping of all tables together: a row for each id and check, with
+how often the id occurs and whether its dimension has it.
 """
 
 from __future__ import annotations
@@ -15,70 +13,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.functions import count_rows
-from haulkpi.operators import union_all
+from haulkpi.operators import materialize, union_all
 from haulkpi.sources import TABLE_NAMES, Tables
 from haulkpi.sources.schemas import FOREIGN_KEYS
 
 # Tables whose rows carry no id of their own: no repeated-id check.
 NO_ID_TABLES = ("delivery_events",)
 
-_REPORT_COLS = ["table_name", "check_name", "column_name", "violations"]
 
 
-def _groups(df: DataFrame) -> DataFrame:
-    """Distinct rows of ``df`` with their number of occurrences ``_c``."""
-    return df.groupBy(*df.columns).agg(count_rows().alias("_c"))
-
-
-def _row(name: str, check: str, column: str, violations) -> list:
-    return [F.lit(name).alias("table_name"), F.lit(check).alias("check_name"),
-            F.lit(column).alias("column_name"), violations.cast("long").alias("violations")]
-
-
-def _table_checks(name: str, columns: list[str], groups: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """(null_value, repeated_row and repeated_id rows; table size) from the row groups."""
-    totals = groups.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_rows"), count_rows().alias("_distinct"),
-                        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_c"))), F.lit(0)).alias(c)
-                          for c in columns])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("violations"))
-                      for c in columns])
-    nulls = totals.select(F.explode(pairs).alias("p")).select(
-        F.lit(name).alias("table_name"), F.lit("null_value").alias("check_name"),
-        "p.column_name", "p.violations")
-    repeated = totals.select(*_row(name, "repeated_row", "", F.col("_rows") - F.col("_distinct")))
-    out = [nulls, repeated]
-    if name not in NO_ID_TABLES:
-        key = columns[0]
-        per_id = (groups.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_c").alias("_n"))
-                  .filter(F.col("_n") > 1))
-        out.append(per_id.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_v"))
-                   .select(*_row(name, "repeated_id", key, F.col("_v"))))
-    size = totals.select(F.lit(name).alias("table_name"), F.col("_rows").cast("long").alias("rows_checked"))
-    return out, size
-
-
-def _orphan_check(groups: DataFrame, dim: DataFrame, table: str, column: str, key: str) -> DataFrame:
-    ids = groups.filter(F.col(column).isNotNull()).groupBy(column).agg(F.sum("_c").alias("_n"))
-    known = dim.select(F.col(key).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    missing = ids.join(known, column, "left_anti")
-    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_v")).select(
-        *_row(table, "orphan_id", column, F.col("_v")))
+def _row_checks(name: str, df: DataFrame) -> DataFrame:
+    """null_value for every column and repeated_row, from the distinct rows and how often each occurs."""
+    totals = df.groupBy(*df.columns).agg(count_rows().alias("_c")).agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("_rows"), count_rows().alias("_distinct"),
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_c"))), F.lit(0)).alias(c) for c in df.columns])
+    check = lambda kind, column, found: F.struct(F.lit(kind).alias("check_name"), F.lit(column).alias("column_name"),
+                                                 found.cast("long").alias("violations"))
+    checks = F.array(check("repeated_row", "", F.col("_rows") - F.col("_distinct")),
+                     *[check("null_value", c, F.col(c)) for c in df.columns])
+    return totals.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows_checked"), F.explode(checks).alias("_c")).select(
+        "table_name", "_c.*", "rows_checked")
+
+
+def _id_checks(t: Tables) -> DataFrame:
+    """repeated_id and orphan_id: rows whose id occurs on several rows, or not in its dimension."""
+    checks = [(name, "repeated_id", t[name].columns[0], None, None) for name in TABLE_NAMES if name not in NO_ID_TABLES]
+    checks += [(table, "orphan_id", column, dim, key) for table, column, dim, key in FOREIGN_KEYS]
+    ids: dict[str, list] = {name: [] for name in TABLE_NAMES}
+
+    def use(table: str, column: str, number: int, known: bool) -> None:
+        ids[table].append(F.struct(F.lit(number).alias("_check"), F.col(column).alias("_id"), F.lit(known).alias("_known")))
+
+    for number, (table, _, column, dim, key) in enumerate(checks):
+        use(table, column, number, False)
+        if dim:
+            use(dim, key, number, True)
+    rows = union_all([t[name].select(F.explode(F.array(*some)).alias("_i")).select("_i.*") for name, some in ids.items() if some])
+    orphan = F.col("_check").isin([n for n, c in enumerate(checks) if c[1] == "orphan_id"])
+    per_id = rows.filter(F.col("_id").isNotNull()).groupBy("_check", "_id").agg(
+        F.count_if(~F.col("_known")).alias("_n"), F.max("_known").alias("_found"))
+    wrong = per_id.filter((orphan & ~F.col("_found")) | (~orphan & (F.col("_n") > 1)))
+    # a row for each check, so that those without a finding are there too
+    listed = t.spark.createDataFrame([(n, *c[:3]) for n, c in enumerate(checks)],
+                                     "_check int, table_name string, check_name string, column_name string")
+    return listed.join(wrong.groupBy("_check").agg(F.sum("_n").alias("_n")), "_check", "left").select(
+        "table_name", "check_name", "column_name", F.coalesce("_n", F.lit(0)).cast("long").alias("violations"))
 
 
 def data_quality_report(t: Tables) -> DataFrame:
     """Violations per (table, check, column): null values, repeated ids, repeated rows and
-    orphan foreign keys, each with the table's row count; 0 where a check finds nothing."""
-    groups = {name: _groups(t[name]) for name in TABLE_NAMES}
-    pieces: list[DataFrame] = []
-    sizes = []
-    for name in TABLE_NAMES:
-        checks, size = _table_checks(name, t[name].columns, groups[name])
-        pieces.extend(checks)
-        sizes.append(size)
-    for table, column, dim, key in FOREIGN_KEYS:
-        pieces.append(_orphan_check(groups[table], t[dim], table, column, key))
-    return union_all(pieces).join(F.broadcast(union_all(sizes)), "table_name", "inner").select(
-        *_REPORT_COLS, "rows_checked")
+    orphan foreign keys, each with the table's row count; 0 where a check finds nothing.
+
+    The row checks are some sixty rows; they are stored, as the id checks take the row counts from them.
+    """
+    rows = materialize(union_all([_row_checks(name, t[name]) for name in TABLE_NAMES]))
+    sizes = rows.filter("check_name = 'repeated_row'").select("table_name", "rows_checked")
+    return rows.unionByName(_id_checks(t).join(sizes, "table_name"))
 
 
 def data_quality_report_sql() -> str:

@@ -41,8 +41,10 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame] | None = None,
-                 loader=None):
+                 loader=None, source: str | None = None):
         self.spark = spark
+        #: Where the tables come from, if that is one place.
+        self.source = source
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._loader = loader
 
@@ -59,7 +61,7 @@ class Tables:
             if verify:
                 check_schema(name, spark.read.parquet(path).schema)
             return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-        return cls(spark, loader=load)
+        return cls(spark, loader=load, source=directory.rstrip("/"))
 
     @classmethod
     def csv(cls, spark: SparkSession, directory: str) -> "Tables":
@@ -103,8 +105,7 @@ class Tables:
         """A copy with some tables swapped for other frames (e.g. restricted rows)."""
         merged = {n: self[n] for n in self.names_loaded()}
         merged.update(frames)
-        out = Tables(self.spark, merged, loader=self._loader)
-        return out
+        return Tables(self.spark, merged, loader=self._loader, source=self.source)
 
     def names_loaded(self) -> Iterable[str]:
         return list(self._frames)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from haulkpi.plans import customers, drivers, executive, fleet, routes
+from haulkpi.plans import customers, drivers, executive, fleet, quality, routes
 from haulkpi.sources import Tables
 
 
@@ -69,3 +69,18 @@ def test_reports_read_each_fact_table_once(spark, t, build):
     scans = Counter(re.findall(r"FileScan parquet .*?/([a-z_]+)\.parquet", plan))
     facts = ("trips", "loads", "delivery_events", "fuel_purchases", "maintenance_records", "safety_incidents")
     assert all(scans[f] <= 1 for f in facts), scans
+
+
+def test_quality_report_groups_each_table_by_all_columns_once(spark, t):
+    groupings = []
+    materialized = quality.materialize
+
+    def watch(df):
+        groupings.append(plan_of(df))
+        return materialized(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "materialize", watch)
+        ids = plan_of(quality.data_quality_report(t))
+    assert len(groupings) == 1 and groupings[0].count("Exchange hashpartitioning(trip_id") == 1
+    assert groupings[0].count("FileScan") == 10 and "hashpartitioning(trip_id" not in ids
