@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.llm.common import free_name, run_hashes, word_hashes
+from haulkpi.operators.stack import union_all
 from haulkpi.operators.storage import materialize
 
 WINDOW_WORDS = 13
@@ -34,6 +35,9 @@ BLOCK_BYTES = 4 << 20
 FOLD = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c > 0x7F else c + 32 if 0x41 <= c <= 0x5A else 32
              for c in range(256))
 
+#: The same words as a pattern.
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 OVERLAP = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<array<int>>>"
 
 
@@ -126,44 +130,62 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: i
     window as (start, end) word numbers, ``n_hit`` the words in them and ``items`` the
     ids, as sorted strings, of the items these windows belong to. Null texts have no
     words; items without words (or without an id) match nothing; items with equal ids
-    count once. Every row is judged by itself, so repeated ids are no problem. An
-    existing column ``result_col`` is replaced.
+    count once. Every row is judged by itself, so repeated ids are no problem. Texts may be
+    of any length; without documents there are no rows, without items no hits. An existing column
+    ``result_col`` is replaced.
     """
-    spark, docs = docs.sparkSession, docs.drop(result_col)
+    docs, text = docs.drop(result_col), F.col(text_col)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna()
     items = items.distinct()  # equal rows would all fall into one block
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    marked = docs.withColumn(result_col, F.lit(None).cast(OVERLAP))
-    for block in range(blocks):
+
+    def marker(block: int):
         # About block_bytes of text, whatever the size of the benchmark.
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         windows = Windows([(r["item"], r["text"]) for r in part], window_words)
         windows.choose_rarest(corpus_counts(docs, text_col, windows))
-        marked = marked.withColumn(result_col, _marker(spark.sparkContext.broadcast(windows))(
-            F.col(text_col), F.col(result_col)))
-        if blocks > 1:
-            marked = materialize(marked)
-    return marked
+        return _marker(docs.sparkSession.sparkContext.broadcast(windows))
+
+    if blocks == 1:
+        return docs.withColumn(result_col, marker(0)(text))
+    # What a block finds in a text is kept under two hashes of it; the texts themselves stay where they are.
+    one, two, hit = (free_name(docs, name) for name in ("_one", "_two", "_hit"))
+    hashes = [F.xxhash64(text).alias(one), F.xxhash64(F.lit(1), text).alias(two)]
+    found = [materialize(docs.select(*hashes, marker(block)(text).alias("o")).filter("o.n_hit > 0").distinct())
+             for block in range(blocks)]
+    together = F.udf(_together, OVERLAP)
+    hits = union_all(found).groupBy(one, two).agg(F.collect_list("o").alias(hit)).select(  # one for each block at most
+        one, two, together(hit).alias(hit))
+    joined = docs.select("*", *hashes).join(hits, [one, two], "left")
+    none = F.struct(F.coalesce(F.regexp_count(text, F.lit(PLAIN_WORD)), F.lit(0)).cast("long").alias("n_words"),
+                    F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"),
+                    F.array().cast("array<array<int>>").alias("spans"))
+    return joined.withColumn(result_col, F.coalesce(hit, none)).select(*docs.columns, result_col)
+
+
+def _overlap(n_words: int, spans: list[tuple[int, int]], items: set[str]) -> tuple:
+    spans = merge_spans(spans)
+    return n_words, sum(b - a for a, b in spans), sorted(items), [list(s) for s in spans]
 
 
 def _marker(windows):
     @F.pandas_udf(OVERLAP)
-    def mark(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        for texts, earlier in batches:
+    def mark(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
             rows = []
-            for text, old_items, old_spans in zip(texts, earlier["items"], earlier["spans"]):
-                words = plain_words(text)
-                spans, items = windows.value.find(words)
-                if old_items is not None:
-                    items.update(old_items)
-                    spans += [tuple(map(int, s)) for s in old_spans]
-                spans = merge_spans(spans)
-                rows.append((len(words), sum(b - a for a, b in spans), sorted(items), [list(s) for s in spans]))
+            for words in map(plain_words, texts):
+                rows.append(_overlap(len(words), *windows.value.find(words)))
             yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
 
     return mark
 
 
+def _together(parts):
+    """One overlap from those of several blocks of the benchmark."""
+    return _overlap(parts[0]["n_words"], [tuple(s) for p in parts for s in p["spans"]],
+                    {item for p in parts for item in p["items"]})
+
+
 def is_contaminated(overlap: str, percent: int = 5):
     """Whether at least ``percent`` of a document's words lie in benchmark passages."""
     hit = F.col(f"{overlap}.n_hit")

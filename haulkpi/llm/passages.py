@@ -38,6 +38,10 @@ SHINGLE = 5
 GAP = 64
 
 
+#: Words of a text that are sent to a comparison together.
+PAGE = 1024
+
+
 def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(hash, first word) of the text's seeds."""
     n = len(words) - K + 1
@@ -286,12 +290,29 @@ def _passage_rows(similarity: float, min_words: int):
     return rows
 
 
-def _words_between(text: str, first: str, last: str) -> Column:
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
-        return pd.Series([b" ".join(lower_words(t)[a:b]).decode() for t, a, b in zip(text, first, last)], dtype=object)
+def _page_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each text cut into pages of ``PAGE`` words."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at:at + 500]
+            rows = [(doc, i // PAGE, b" ".join(words[i:i + PAGE]).decode())
+                    for doc, words in zip(part["doc"], map(lower_words, part["text"])) for i in range(0, len(words), PAGE)]
+            yield pd.DataFrame(rows, columns=["id", "page", "words"])
+
+
+def _cut_ranges(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """``wanted`` with a column ``words``: the words number ``from`` to ``to`` of document ``id``, in parts by ``page``.
 
-    return cut(text, first, last)
+    A document is cut into pages once, however many ranges of it are wanted, and only the pages
+    that a range touches go with it.
+    """
+    used = texts.join(wanted.select(F.col("id").alias("doc")).distinct(), "doc", "left_semi")
+    pages = used.mapInPandas(_page_rows, "id long, page int, words string")
+    begin = F.greatest(F.lit(0), F.col("from") - F.col("page") * PAGE)
+    end = F.least(F.lit(PAGE), F.col("to") - F.col("page") * PAGE)
+    cut = wanted.withColumn("page", F.explode(F.sequence(F.expr(f"`from` div {PAGE}").cast("int"), F.expr(f"(`to` - 1) div {PAGE}").cast("int"))))
+    return cut.join(pages, ["id", "page"]).withColumn(
+        "words", F.array_join(F.slice(F.split("words", " "), begin + 1, end - begin), " "))
 
 
 def _in_long_stretches(min_words: int):
@@ -361,13 +382,17 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50, similarity: float
     side = lambda id_, at: F.struct(F.col(id_).alias("id"), F.greatest(F.lit(0), first(at) - around).alias("from"),
                                     (last(at) + K + around).alias("to"), F.lit(at).alias("side"))
     wanted = chained.withColumn("s", F.explode(F.array(side("doc", "here"), side("other", "there")))).select("*", "s.*")
-    cut = (wanted.join(texts.withColumnRenamed("doc", "id"), "id")
-           .withColumn("words", _words_between("text", "from", "to")))
+    cut = _cut_ranges(materialize(wanted), texts)
     of = lambda name, value: F.max(F.when(F.col("side") == name, F.col(value)))
+    parts = lambda name: F.array_sort(F.collect_set(F.when(F.col("side") == name, F.struct("page", "words"))))
+    # Where rows repeat an id, each page counts once.
+    once = lambda found: F.filter(found, lambda p, i: F.coalesce(F.get(found, i + 1)["page"] != p["page"], F.lit(True)))
+    read = lambda found: F.array_join(F.transform(once(F.col(found)), lambda p: p["words"]), " ")
     sides = cut.groupBy("doc", "other", "chain").agg(
         F.first("here").alias("here"), F.first("there").alias("there"),
         of("here", "from").alias("here_from"), of("there", "from").alias("there_from"),
-        of("here", "words").alias("here_words"), of("there", "words").alias("there_words"))
+        parts("here").alias("_here"), parts("there").alias("_there")).select(
+        "*", read("_here").alias("here_words"), read("_there").alias("there_words")).drop("_here", "_there")
     aligned = sides.mapInPandas(_passage_rows(similarity, min_words), f"doc long, {PASSAGES}")
     long = (aligned.groupBy("doc").agg(F.collect_list(F.struct(*aligned.columns[1:])).alias("passages"))
             .mapInPandas(_in_long_stretches(min_words), f"doc long, {PASSAGES}"))

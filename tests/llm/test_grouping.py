@@ -178,6 +178,24 @@ def test_a_passage_is_found_whole_though_earlier_documents_hold_its_parts(spark)
     assert whole == {(3, 2), (14, 13)}
 
 
+def test_passages_of_a_very_long_text_are_found_over_its_pages(spark):
+    long = prose(2000, 30_000).split()
+    texts = [(1, " ".join(long)), (2, None), (3, "")]
+    starts = range(40, 29_000, 997)
+    for i, at in enumerate(starts):
+        length = 2500 if i == 5 else 60 + i
+        texts.append((10 + i, " ".join([*prose(2100 + i, 30).split(), *long[at:at + length], *prose(2200 + i, 30).split()])))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = passages.repeated_passages(docs).collect()
+    found = {r.doc_id: r for r in rows if r.other_doc_id == 1}
+    assert set(found) == {10 + i for i in range(len(starts))}
+    for i, at in enumerate(starts):
+        r, length = found[10 + i], 2500 if i == 5 else 60 + i
+        assert (r.start_word, r.end_word, r.other_start_word, r.other_end_word) == (30, 30 + length, at, at + length)
+    # whole rows that repeat change nothing
+    assert sorted(passages.repeated_passages(docs.union(docs)).collect()) == sorted(rows)
+
+
 def test_the_longest_run_wins_where_words_repeat():
     here, there = ["a"] * 40 + ["b"] * 40, ["a"] * 27 + ["b"] * 27 + ["c"] * 10
     found = passages.align(here, there, [(0, 0), (30, 17), (40, 27)], 0.8, 50)
