@@ -13,7 +13,7 @@ all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,27 +22,52 @@ from haulkpi.llm.common import free_name, n_words
 from haulkpi.operators.ordering import ordered_rank
 from haulkpi.operators.storage import materialize
 
+#: Weights that sources take in turn unless they are named.
+WEIGHTS = (3, 1, 2)
+#: Up to this many sources, their table goes to every task; more are joined like any other rows.
+FEW_SOURCES = 10_000
 
-def fill_targets(sizes: Mapping, weights: Mapping, budget: float, max_repeats: int) -> dict:
-    """Words each source shall give: shares of ``budget`` by weight, none above
-    ``max_repeats`` times its size; what a full source leaves goes to the others by weight."""
-    targets = dict.fromkeys(sizes, 0.0)
-    open_, left = {s for s in sizes if weights[s] > 0}, float(budget)
-    while open_:
-        unit = left / sum(weights[s] for s in open_)
-        full = {s for s in open_ if unit * weights[s] >= max_repeats * sizes[s]}
-        if not full:
-            return targets | {s: unit * weights[s] for s in open_}
-        targets |= {s: float(max_repeats * sizes[s]) for s in full}
-        left -= sum(targets[s] for s in full)
-        open_ -= full
-    return targets
 
+def _in_order() -> list[Column]:
+    """Sources in code point order, null last."""
+    return [F.col("source").isNull(), F.col("source")]
 
-def cycle_weights(sources, cycle=(3, 1, 2)) -> dict:
-    """Weights given in turn to the sources in code point order, null last."""
-    ordered = sorted(sources, key=lambda s: (s is None, (s or "").encode()))
-    return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
+
+def fill_level(sources: DataFrame, budget: float, max_repeats: int) -> float:
+    """The words per weight at which ``sources`` (source_size, weight) give ``budget`` words in all.
+
+    No source gives more than ``max_repeats`` times its size; what a full one leaves goes to the
+    others by weight. Each round finds the sources that the last level fills up, so few are needed.
+    """
+    size, weight, level = F.col("source_size") * max_repeats, F.col("weight"), 0.0
+    while True:
+        full = size <= weight * F.lit(level)
+        found = sources.agg(F.sum(F.when(full, size)).alias("full"), F.sum(F.when(~full, weight)).alias("open")).first()
+        if not found["open"]:
+            return level
+        higher = (budget - (found["full"] or 0)) / found["open"]
+        if higher <= level * (1 + 1e-12):
+            return level
+        level = higher
+
+
+def source_targets(rows: DataFrame, weights: Mapping | Sequence, budget_ratio: float, max_repeats: int) -> DataFrame:
+    """(source, source_size, start, target) for every source of ``rows``.
+
+    ``start`` counts the words of all sources before it in code point order, null last.
+    """
+    sizes = ordered_rank(rows.groupBy("source").agg(F.sum("size").alias("source_size")), _in_order(),
+                         sum_col="source_size", position_col="position", running_col="end")
+    if isinstance(weights, Mapping):
+        named = [F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(float(w))) for s, w in weights.items()]
+        weight = F.coalesce(*named, F.lit(0.0))
+    else:
+        weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("position") - 1) % len(weights)).cast("int"))
+    sizes = materialize(sizes.withColumn("weight", weight))
+    total = sizes.agg(F.sum("source_size")).first()[0] or 0
+    level = fill_level(sizes, budget_ratio * total, max_repeats)
+    return sizes.select("source", "source_size", (F.col("end") - F.col("source_size")).alias("start"),
+                        F.least(F.col("weight") * F.lit(level), (F.col("source_size") * max_repeats).cast("double")).alias("target"))
 
 
 def queue_place(id_col: str, text_col: str, seed: int) -> Column:
@@ -59,7 +84,7 @@ def training_order(queued: DataFrame, passes: int) -> DataFrame:
                         sum_col="size", position_col="mix_position", running_col="words_so_far")
 
 
-def mix_plan(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, budget_ratio: float = 1.5,
+def mix_plan(docs: DataFrame, weights: Mapping | Sequence = WEIGHTS, *, budget_ratio: float = 1.5,
              max_repeats: int = 2, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """What a mix takes, as two tables.
@@ -69,31 +94,32 @@ def mix_plan(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, bu
     last place that the mix still takes, so ``copies`` tells from a document's place how
     often it is taken.
 
-    ``weights`` maps every source (null is one) to its weight, or makes that mapping from
-    the list of sources: a mix names its sources, so there are few. ``size`` is the number
-    of words, 0 for null and empty texts. An empty table gives two empty ones.
+    ``weights`` maps sources (null is one) to their weights, others have none; or they are
+    weights that the sources take in turn, in code point order. ``size`` is the number of
+    words, 0 for null and empty texts. Texts may be of any length; rows that repeat are taken
+    together. An empty table gives two empty ones.
     """
     rows = materialize(docs.select(
         F.col(id_col).alias("id"), queue_place(id_col, text_col, seed).alias("place"),
         F.col(source_col).cast("string").alias("source"), n_words(F.col(text_col)).alias("size")))
-    sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    weights = weights(list(sizes)) if callable(weights) else weights
-    targets = fill_targets(sizes, weights, budget_ratio * sum(sizes.values()), max_repeats)
-    # One row for each source of the mix.
-    plan = rows.sparkSession.createDataFrame(
-        [(s, int(n), targets[s]) for s, n in sizes.items()], "source string, source_size long, target double")
-    queued = ordered_rank(rows, [F.col("place"), F.col("size")], group_by=["source"], sum_col="size",
-                          position_col=None, running_col="running")
-    queued = _with_source(queued, plan)
-    taken = training_order(queued, max_repeats).filter(F.col("words_so_far") <= sum(targets.values()) + 0.5)
+    plan = materialize(source_targets(rows, weights, budget_ratio, max_repeats))
+    budget = plan.agg(F.sum("target")).first()[0] or 0.0
+    queued = ordered_rank(rows, [*_in_order(), F.col("place"), F.col("size")], sum_col="size", position_col=None, running_col="running")
+    queued = _with_source(queued, plan).withColumn("running", F.col("running") - F.col("start"))
+    taken = training_order(queued, max_repeats).filter(F.col("words_so_far") <= budget + 0.5)
     cuts = (taken.groupBy("source", "pass").agg(F.max("place").alias("cut"))
             .groupBy("source").agg(F.collect_list("cut").alias("cuts")))
-    return rows, materialize(_with_source(plan, cuts, "left"))
+    return rows, materialize(_with_source(plan.drop("start"), materialize(cuts), "left"))
+
+
+def _sent_out_if_few(sources: DataFrame) -> DataFrame:
+    return F.broadcast(sources) if sources.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES else sources
 
 
 def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    right = right.withColumnRenamed("source", "_source")
-    return left.join(F.broadcast(right), F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+    """Each row with its source's. ``right`` has one row for each source and is stored."""
+    right = _sent_out_if_few(right.withColumnRenamed("source", "_source"))
+    return left.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
 def copies(place: Column, cuts: Column) -> Column:
@@ -101,7 +127,7 @@ def copies(place: Column, cuts: Column) -> Column:
     return F.when(cuts.isNull(), 0).otherwise(F.size(F.filter(cuts, lambda c: place <= c)))
 
 
-def mixed_sizes(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, id_col: str = "doc_id",
+def mixed_sizes(docs: DataFrame, weights: Mapping | Sequence = WEIGHTS, *, id_col: str = "doc_id",
                 **options) -> DataFrame:
     """(id, source, size, source_size, target, copies): one row per document, taken or not."""
     rows, sources = mix_plan(docs, weights, id_col=id_col, **options)
@@ -110,7 +136,7 @@ def mixed_sizes(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *,
         copies(F.col("place"), F.col("cuts")).alias("copies"))
 
 
-def mix(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, id_col: str = "doc_id",
+def mix(docs: DataFrame, weights: Mapping | Sequence = WEIGHTS, *, id_col: str = "doc_id",
         text_col: str = "text", source_col: str = "source", seed: int = 0, **options) -> DataFrame:
     """``docs`` as mixed: each row as often as the mix takes it, with the columns it has.
 
@@ -120,7 +146,7 @@ def mix(docs: DataFrame, weights: Mapping | Callable = cycle_weights, *, id_col:
     _, sources = mix_plan(docs, weights, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **options)
     again, marks = free_name(docs, "_again"), free_name(docs, "_mix")
     sources = sources.select(F.struct("source", "cuts").alias(marks))
-    joined = docs.join(F.broadcast(sources), F.col(source_col).cast("string").eqNullSafe(F.col(f"{marks}.source")))
+    joined = docs.join(_sent_out_if_few(sources), F.col(source_col).cast("string").eqNullSafe(F.col(f"{marks}.source")))
     times = copies(queue_place(id_col, text_col, seed), F.col(f"{marks}.cuts"))
     return (joined.withColumn(again, F.explode(F.array_repeat(F.lit(0), times)))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

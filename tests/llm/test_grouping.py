@@ -111,13 +111,30 @@ def test_dropping_near_duplicates_judges_rows_that_repeat_an_id_by_their_text(sp
     assert Counter(tuple(r) for r in kept) == Counter([(3, x), (5, y), (7, z), (None, prose(983, 90))])
 
 
-def test_targets_fill_up_small_sources_first():
-    targets = mixing.fill_targets({"a": 100, "b": 1000, "c": 1000}, {"a": 3, "b": 1, "c": 2}, 1500, 2)
-    assert targets == {"a": 200.0, "b": pytest.approx(1300 / 3), "c": pytest.approx(2600 / 3)}
+def test_targets_fill_up_small_sources_first(spark):
+    rows = spark.createDataFrame([("a", 60), ("a", 40), ("b", 1000), (None, 1000)], "source string, size long")
+    found = mixing.source_targets(rows, {"a": 3, "b": 1, None: 2}, 1500 / 2100, 2).collect()
+    assert {r.source: (r.source_size, r.start, r.target) for r in found} == {
+        "a": (100, 0, 200.0), "b": (1000, 100, pytest.approx(1300 / 3)), None: (1000, 1100, pytest.approx(2600 / 3))}
+    # weights in turn: 3, 1, 2; at three times the size everything is full
+    assert {r.target for r in mixing.source_targets(rows, (3, 1, 2), 3.0, 2).collect()} == {200.0, 2000.0}
+
+
+@pytest.mark.parametrize("few", [10_000, 0])
+def test_more_sources_than_documents_of_most_are_mixed_alike(spark, monkeypatch, few):
+    monkeypatch.setattr(mixing, "FEW_SOURCES", few)
+    rows = [(i, "w " * (1 + i % 7), f"host{i % 300}") for i in range(900)] + [(1000 + i, "w " * 5, "hot") for i in range(450)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_sizes(docs).collect()
+    total, budget = sum(r.size for r in mixed), sum({r.source: r.target for r in mixed}.values())
+    assert len(mixed) == len(rows) and budget == pytest.approx(1.5 * total)
+    assert abs(sum(r.size * r.copies for r in mixed) - budget) <= 7
+    taken = Counter(r.doc_id for r in mixing.mix(docs).collect())
+    assert taken == Counter({r.doc_id: r.copies for r in mixed if r.copies})
 
 
 def test_mix_comes_near_its_targets_and_reruns_agree(spark):
-    docs = odd_documents(spark).filter("coalesce(doc_id, 0) != 8")
+    docs = odd_documents(spark)
     mixed = mixing.mixed_sizes(docs)
     rows = mixed.collect()
     assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in docs.collect())
