@@ -306,8 +306,7 @@ def _cut_ranges(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     A document is cut into pages once, however many ranges of it are wanted, and only the pages
     that a range touches go with it.
     """
-    used = texts.join(wanted.select(F.col("id").alias("doc")).distinct(), "doc", "left_semi")
-    pages = used.mapInPandas(_page_rows, "id long, page int, words string")
+    pages = texts.mapInPandas(_page_rows, "id long, page int, words string")
     begin = F.greatest(F.lit(0), F.col("from") - F.col("page") * PAGE)
     end = F.least(F.lit(PAGE), F.col("to") - F.col("page") * PAGE)
     cut = wanted.withColumn("page", F.explode(F.sequence(F.expr(f"`from` div {PAGE}").cast("int"), F.expr(f"(`to` - 1) div {PAGE}").cast("int"))))
@@ -382,7 +381,7 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50, similarity: float
     side = lambda id_, at: F.struct(F.col(id_).alias("id"), F.greatest(F.lit(0), first(at) - around).alias("from"),
                                     (last(at) + K + around).alias("to"), F.lit(at).alias("side"))
     wanted = chained.withColumn("s", F.explode(F.array(side("doc", "here"), side("other", "there")))).select("*", "s.*")
-    cut = _cut_ranges(materialize(wanted), texts)
+    cut = _cut_ranges(wanted, texts)
     of = lambda name, value: F.max(F.when(F.col("side") == name, F.col(value)))
     parts = lambda name: F.array_sort(F.collect_set(F.when(F.col("side") == name, F.struct("page", "words"))))
     # Where rows repeat an id, each page counts once.
