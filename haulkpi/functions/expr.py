@@ -1,7 +1,7 @@
 """Column expressions with the null and rounding rules of the reports.
 
 Everything here is a built-in Spark expression, so it stays inside whole-stage
-code generation; there is no Python UDF anywhere in the package.
+code generation.
 """
 
 from __future__ import annotations
