@@ -113,7 +113,8 @@ def near_links(prints: DataFrame, radius: int, bucket: int = BUCKET) -> DataFram
         if family:
             rows = rows.distinct()
         sizes = rows.groupBy("mask", "key").count().filter("count > 1")
-        shared = materialize(rows.join(sizes, ["mask", "key"]))
+        # Spark's size estimate leaves out that explode multiplies rows: unhinted, it may broadcast them all.
+        shared = materialize(rows.join(sizes.hint("merge"), ["mask", "key"]))
         small = (shared.filter(F.col("count") <= bucket).groupBy("mask", "key")
                  .agg(F.collect_list(F.struct("print", "node")).alias("m"))
                  .select(F.col("m.print").alias("prints"), F.col("m.node").alias("nodes")))

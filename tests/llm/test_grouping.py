@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulkpi.llm import mixing, passages, sharding, simhash
 from haulkpi.llm.components import connected_components
+from haulkpi.operators import materialize
 from tests.llm.corpus import SCHEMA, odd_documents, odd_texts, prose
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -94,6 +95,19 @@ def test_full_buckets_are_hashed_again_without_losing_links(spark):
     assert {r.component for r in connected_components(links).collect()} == {0}
 
 
+def test_fingerprints_under_all_masks_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def store(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(simhash, "materialize", store)
+    prints = spark.range(1000).selectExpr("id AS node", "xxhash64(id) AS print")
+    simhash.near_links(prints, 4)
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_dropping_near_duplicates_keeps_one_of_each_group_and_all_columns(spark):
     docs = odd_documents(spark)
     kept = simhash.drop_near_duplicates(docs)
