@@ -1,11 +1,13 @@
 """Physical plan properties: built-in expressions only, filters at the scan, no cross products."""
 
 import os
+import re
 
 import pytest
 
 from haulkpi.plans import customers, drivers, executive, fleet, quality, routes
 from haulkpi.sources import Tables
+from tests.helpers import make_tables
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +59,6 @@ def test_month_fact_shuffles_once_per_stack(t):
 def test_reports_read_each_fact_table_once(spark, t, build):
     """A report that compares rows with a company figure derived from the same facts
     reads those facts once: the shared rows are stored or the shuffle is reused."""
-    import re
     from collections import Counter
 
     before = spark.conf.get("spark.sql.adaptive.enabled")
@@ -84,3 +85,13 @@ def test_quality_report_groups_each_table_by_all_columns_once(spark, t):
         ids = plan_of(quality.data_quality_report(t))
     assert len(groupings) == 1 and groupings[0].count("Exchange hashpartitioning(trip_id") == 1
     assert groupings[0].count("FileScan") == 10 and "hashpartitioning(trip_id" not in ids
+
+
+@pytest.mark.parametrize("rows", [40, 400])
+def test_quality_report_deals_ids_to_more_tasks_as_tables_grow(spark, monkeypatch, rows):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 20)
+    t = make_tables(spark, loads=[{"load_id": i} for i in range(rows)], trips=[{"trip_id": 1, "load_id": rows}])
+    report = quality.data_quality_report(t)
+    assert f"hashpartitioning(_check, _id, {1 + (rows + 1) // 20}), REPARTITION_BY_NUM" in re.sub(r"#\d+L?", "", plan_of(report))
+    found = {(r.table_name, r.check_name, r.column_name): r.violations for r in report.collect()}
+    assert found["trips", "orphan_id", "load_id"] == 1 and found["loads", "repeated_id", "load_id"] == 0
