@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from haulkpi.functions import (
-    as_decimal2, full_name, late, month_boundaries, on_time, percent, ratio, rounded,
+    steady_sum, as_decimal2, full_name, late, month_boundaries, on_time, percent, ratio, rounded,
     year_boundaries,
 )
 from tests.helpers import d, ts
@@ -65,3 +65,9 @@ def test_on_time_and_late_are_neither_with_a_missing_side(spark):
                                "actual_datetime timestamp_ntz, scheduled_datetime timestamp_ntz")
     rows = df.select(on_time().alias("o"), late().alias("l")).collect()
     assert [(r.o, r.l) for r in rows] == [(True, False), (False, True), (None, None), (None, None)]
+
+
+def test_a_steady_sum_does_not_follow_the_order_of_the_rows(spark):
+    sums = lambda values: spark.createDataFrame([(v,) for v in values], "x double").coalesce(1).agg(steady_sum("x")).first()[0]
+    assert sums([0.1, 0.2, 0.3]) == sums([0.3, 0.2, 0.1]) == 0.6
+    assert sums([None, None]) is None and sums([1e300, 1.0]) == 1e300 and sums([float("inf"), 1.0]) == float("inf")
