@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from haulkpi import jobs
 from haulkpi.plans import executive
 from haulkpi.sources import Tables
 from haulkpi.streaming import buckets
@@ -39,6 +40,20 @@ def test_cost_buckets_equal_batch_rollup(spark, sf_tiny):
                      sf_tiny)
 
 
+def test_a_table_in_several_files_is_streamed_whole(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [_delivery(i, f"2024-03-0{1 + i % 3} 08:00") for i in range(6)]
+    fuel = [{"fuel_purchase_id": i, "purchase_date": ts("2024-03-01 08:00"), "total_cost": 2.0} for i in range(4)]
+    maintenance = [{"maintenance_id": 1, "maintenance_date": ts("2024-03-02 08:00"), "total_cost": 5.0}]
+    t = make_tables(spark, delivery_events=rows, fuel_purchases=fuel, maintenance_records=maintenance)
+    for name in ("delivery_events", "fuel_purchases", "maintenance_records"):
+        t[name].repartition(3).write.parquet(f"{root}/{name}.parquet")
+    days = jobs.delivery_daily_buckets_stream(spark, root).collect()
+    assert {r.bucket_date: r.deliveries for r in days} == {d(f"2024-03-0{i}"): 2 for i in (1, 2, 3)}
+    costs = jobs.cost_daily_buckets_stream(spark, root).collect()
+    assert {r.cost_source: (r.row_count, r.cost_sum) for r in costs} == {"fuel": (4, 8.0), "maintenance": (1, 5.0)}
+
+
 def _delivery(load_id, actual):
     return {"load_id": load_id, "event_type": "Delivery", "scheduled_datetime": ts("2024-01-01 00:00"),
             "actual_datetime": ts(actual) if actual else None, "detention_minutes": 5.0}
