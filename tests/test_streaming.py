@@ -50,6 +50,7 @@ def test_a_table_in_several_files_is_streamed_whole(spark):
         t[name].repartition(3).write.parquet(f"{root}/{name}.parquet")
     days = jobs.delivery_daily_buckets_stream(spark, root).collect()
     assert {r.bucket_date: r.deliveries for r in days} == {d(f"2024-03-0{i}"): 2 for i in (1, 2, 3)}
+    assert [(r.year, r.month, r.deliveries) for r in jobs.monthly_kpis_from_buckets(spark, root).collect()] == [(2024, 3, 6)]
     costs = jobs.cost_daily_buckets_stream(spark, root).collect()
     assert {r.cost_source: (r.row_count, r.cost_sum) for r in costs} == {"fuel": (4, 8.0), "maintenance": (1, 5.0)}
 
